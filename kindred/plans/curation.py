@@ -181,6 +181,9 @@ USER_HISTORIES_SQL = Q.cte(Q.VALID, Q.CURRENT) + """
 SELECT user_id, list_sort(list(item_id)) AS history, CAST(count(*) AS INTEGER) AS n_items
 FROM current_ratings GROUP BY user_id"""
 
+ITEM_POPULARITY_SQL = Q.cte(Q.VALID) + """
+SELECT item_id, count(DISTINCT user_id) AS n_users FROM valid GROUP BY item_id"""
+
 POPULAR_ITEMS_SQL = Q.cte(Q.VALID, Q.CURRENT) + """
 SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, item_id) AS INTEGER) AS rank,
   item_id, n_ratings

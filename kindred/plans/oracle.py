@@ -24,6 +24,7 @@ def statements() -> dict[str, str]:
         "popular_items": curation.POPULAR_ITEMS_SQL,
         "merge_rating_batches": curation.CURRENT_RATINGS_SQL,
         "stream_ratings_upsert": curation.CURRENT_RATINGS_SQL,
+        "stream_popular_items": curation.ITEM_POPULARITY_SQL,
         "user_index": training.USER_INDEX_SQL,
         "item_index": training.ITEM_INDEX_SQL,
         "training_triples": training.TRAINING_TRIPLES_SQL,
