@@ -22,7 +22,7 @@ from kindred.sources.workspace import work_dir
 
 def rating_stream(spark: SparkSession, source: str, glob: str | None = None,
                   files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.RATINGS)
+    reader = spark.readStream.schema(schemas.RATINGS).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
