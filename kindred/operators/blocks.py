@@ -19,7 +19,9 @@ Two vector layouts are supported:
 
 * dense: ``vec`` arrays (latent factors); products are summed position by
   position, left to right, so results do not depend on a BLAS kernel;
-* sparse: ``(term_index, weight)`` rows (TF-IDF); each cell densifies over the
+* sparse: ``(term_index, weight)`` rows (TF-IDF), packed by :func:`pack_sparse`
+  into one row of parallel arrays per vector before the shuffle, so a profile
+  with thousands of terms travels as one row; each cell densifies over the
   terms of its candidates only.
 """
 
@@ -41,8 +43,8 @@ _LEFT_SCHEMA = T.StructType(
         T.StructField("kind", T.ByteType()),
         T.StructField("lkey", T.LongType()),
         T.StructField("k", T.IntegerType()),
-        T.StructField("term", T.IntegerType()),
-        T.StructField("weight", T.DoubleType()),
+        T.StructField("terms", T.ArrayType(T.IntegerType())),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
         T.StructField("vec", T.ArrayType(T.DoubleType())),
         T.StructField("xkey", T.LongType()),
     ]
@@ -55,8 +57,8 @@ _RIGHT_SCHEMA = T.StructType(
         T.StructField("kind", T.ByteType()),
         T.StructField("rkey", T.LongType()),
         T.StructField("okey", T.LongType()),
-        T.StructField("term", T.IntegerType()),
-        T.StructField("weight", T.DoubleType()),
+        T.StructField("terms", T.ArrayType(T.IntegerType())),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
         T.StructField("vec", T.ArrayType(T.DoubleType())),
     ]
 )
@@ -80,7 +82,8 @@ class Queries:
     """The query side: who gets a list, how long, and with which vector.
 
     ``keys``: (lkey, k) for every query, including those with empty vectors.
-    ``vectors``: dense (lkey, vec array<double>) or sparse (lkey, term, weight).
+    ``vectors``: dense (lkey, vec array<double>) or sparse (lkey, term, weight)
+    rows, one per non-zero entry.
     ``excluded``: optional (lkey, rkey) pairs never to return.
     """
 
@@ -105,6 +108,23 @@ def _fanout(n: int):
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
+def pack_sparse(rows: DataFrame, key: str) -> DataFrame:
+    """(key, terms, weights): one row per vector, entries sorted by term.
+
+    A vector has at most one entry per vocabulary term, so each group is
+    bounded by the vocabulary size.
+    """
+    packed = rows.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("term").cast("int").alias("t"),
+                                             F.col("weight").cast("double").alias("w")))).alias("_e")
+    )
+    return packed.select(
+        key,
+        F.transform("_e", lambda e: e["t"]).alias("terms"),
+        F.transform("_e", lambda e: e["w"]).alias("weights"),
+    )
+
+
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     present = set(df.columns)
@@ -122,10 +142,10 @@ def _left_rows(q: Queries, nl: int, nr: int, dense: bool) -> DataFrame:
         F.lit(PRESENCE).cast("byte").alias("kind"), "lkey", "k",
     )
     if dense:
-        vec_cols = ["vec"]
+        vec_cols, source = ["vec"], q.vectors
     else:
-        vec_cols = ["term", "weight"]
-    vecs = q.vectors.select(
+        vec_cols, source = ["terms", "weights"], pack_sparse(q.vectors, "lkey")
+    vecs = source.select(
         _block("lkey", nl).alias("lb"), _fanout(nr).alias("rb"),
         F.lit(VECTOR).cast("byte").alias("kind"), "lkey", *vec_cols,
     )
@@ -145,8 +165,11 @@ def _right_rows(c: Candidates, nl: int, nr: int, dense: bool) -> DataFrame:
         _fanout(nl).alias("lb"), _block("rkey", nr).alias("rb"),
         F.lit(PRESENCE).cast("byte").alias("kind"), "rkey", "okey",
     )
-    vec_cols = ["vec"] if dense else ["term", "weight"]
-    vecs = c.vectors.select(
+    if dense:
+        vec_cols, source = ["vec"], c.vectors
+    else:
+        vec_cols, source = ["terms", "weights"], pack_sparse(c.vectors, "rkey")
+    vecs = source.select(
         _fanout(nl).alias("lb"), _block("rkey", nr).alias("rb"),
         F.lit(VECTOR).cast("byte").alias("kind"), "rkey", *vec_cols,
     )
@@ -177,6 +200,22 @@ def _dense_matrix(keys: np.ndarray, vec_rows: pd.DataFrame, key_col: str) -> np.
     return out
 
 
+def _unpack(rows: pd.DataFrame, keys: np.ndarray, key_col: str):
+    """Flatten packed (terms, weights) rows into parallel arrays plus row positions."""
+    if rows.empty:
+        empty = np.array([], dtype=np.int64)
+        return empty, np.array([], dtype=np.float64), empty
+    pos = pd.Index(keys).get_indexer(rows[key_col].to_numpy())
+    keep = pos >= 0
+    terms = [np.asarray(t, dtype=np.int64) for t in rows["terms"].to_numpy()[keep]]
+    weights = [np.asarray(w, dtype=np.float64) for w in rows["weights"].to_numpy()[keep]]
+    lengths = np.array([len(t) for t in terms], dtype=np.int64)
+    if lengths.sum() == 0:
+        empty = np.array([], dtype=np.int64)
+        return empty, np.array([], dtype=np.float64), empty
+    return np.concatenate(terms), np.concatenate(weights), np.repeat(pos[keep], lengths)
+
+
 def _sequential_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """left @ right.T with each entry summed position by position, left to right."""
     out = np.zeros((left.shape[0], right.shape[0]))
@@ -209,25 +248,18 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
         lnorm = np.sqrt((lmat * lmat).sum(axis=1))
         rnorm = np.sqrt((rmat * rmat).sum(axis=1))
     else:
-        terms = np.unique(rvec["term"].to_numpy()) if not rvec.empty else np.array([], dtype=np.int64)
-        tindex = pd.Index(terms)
-        rmat = np.zeros((len(rkeys), max(len(terms), 1)))
-        if not rvec.empty:
-            rows = pd.Index(rkeys).get_indexer(rvec["rkey"].to_numpy())
-            cols = tindex.get_indexer(rvec["term"].to_numpy())
-            np.add.at(rmat, (rows, cols), rvec["weight"].to_numpy())
+        rterms, rweights, rrows = _unpack(rvec, rkeys, "rkey")
+        vocab = np.unique(rterms)
+        tindex = pd.Index(vocab)
+        rmat = np.zeros((len(rkeys), max(len(vocab), 1)))
+        rmat[rrows, tindex.get_indexer(rterms)] = rweights
         rnorm = np.sqrt((rmat * rmat).sum(axis=1))
+        lterms, lweights, lrows = _unpack(lvec, lkeys, "lkey")
+        lnorm = np.sqrt(np.bincount(lrows, weights=lweights * lweights, minlength=len(lkeys)))
         lmat = np.zeros((len(lkeys), rmat.shape[1]))
-        lnorm = np.zeros(len(lkeys))
-        if not lvec.empty:
-            lrows = pd.Index(lkeys).get_indexer(lvec["lkey"].to_numpy())
-            w = lvec["weight"].to_numpy()
-            okrow = lrows >= 0
-            np.add.at(lnorm, lrows[okrow], w[okrow] * w[okrow])
-            lnorm = np.sqrt(lnorm)
-            lcols = tindex.get_indexer(lvec["term"].to_numpy())
-            ok = okrow & (lcols >= 0)
-            np.add.at(lmat, (lrows[ok], lcols[ok]), w[ok])
+        cols = tindex.get_indexer(lterms)
+        ok = cols >= 0
+        lmat[lrows[ok], cols[ok]] = lweights[ok]
         scores = lmat @ rmat.T
 
     if cosine:
@@ -297,9 +329,13 @@ def score_blocks(
     def cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         return score_cell(lpdf, rpdf, dense, cosine, all_positive)
 
+    # Cells are CPU-bound but small in bytes, so size-based coalescing would
+    # pack them into a few tasks; an explicit partition count keeps them spread.
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(nl * nr, 4 * cores))
     return (
-        left.groupBy("lb", "rb")
-        .cogroup(right.groupBy("lb", "rb"))
+        left.repartition(parts, "lb", "rb").groupBy("lb", "rb")
+        .cogroup(right.repartition(parts, "lb", "rb").groupBy("lb", "rb"))
         .applyInPandas(cell, PAIR_SCHEMA)
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.functions.text import DEFAULT_STOP_WORDS, joined_text, terms
+from kindred.sources.workspace import cut_lineage, spread
 
 DEFAULT_MIN_DF = 5
 DEFAULT_MAX_FEATURES = 10_000
@@ -33,6 +34,19 @@ class ContentModel:
     vocabulary: DataFrame
     vectors: DataFrame
 
+    def materialized(self) -> "ContentModel":
+        """The same model with its tables written to the checkpoint folder.
+
+        A fitted model is read several times by one scoring plan (candidates,
+        profiles, norms); materialising it once keeps tokenisation and
+        vocabulary selection from running again for every read.
+        """
+        return ContentModel(
+            items=cut_lineage(self.items),
+            vocabulary=cut_lineage(self.vocabulary),
+            vectors=cut_lineage(self.vectors),
+        )
+
 
 def hybrid_corpus(catalog: DataFrame, item_map: DataFrame) -> DataFrame:
     """Catalog items that have an item index, with description text (null as '')."""
@@ -51,7 +65,8 @@ def routed_corpus(catalog: DataFrame) -> DataFrame:
 def tokenize(corpus: DataFrame, key: str = "item_id") -> DataFrame:
     """(key, term, tf): occurrences of each lower-cased term in each text."""
     return (
-        corpus.select(key, F.explode(terms(F.col("text"))).alias("term"))
+        spread(corpus.select(key, "text"))
+        .select(key, F.explode(terms(F.col("text"))).alias("term"))
         .groupBy(key, "term")
         .agg(F.count("*").alias("tf"))
     )

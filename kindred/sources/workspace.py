@@ -48,3 +48,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """``df`` over at least ``minimum`` partitions (default: the cluster's cores).
+
+    For CPU-heavy per-row work (regular expressions, Python kernels) on inputs
+    that arrive in few files: a round-robin exchange keeps every core busy.
+    Inputs that already have enough partitions are returned unchanged.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
