@@ -21,8 +21,10 @@ Two vector layouts are supported:
   position, left to right, so results do not depend on a BLAS kernel;
 * sparse: ``(term_index, weight)`` rows (TF-IDF), packed by :func:`pack_sparse`
   into one row of parallel arrays per vector before the shuffle, so a profile
-  with thousands of terms travels as one row; each cell densifies over the
-  terms of its candidates only.
+  with thousands of terms travels as one row.  Each cell densifies its
+  queries over the terms its candidates use and multiplies only the
+  candidates' non-zero entries, so candidate blocks can be large and dense
+  profiles are copied to few cells.
 """
 
 from __future__ import annotations
@@ -216,6 +218,26 @@ def _unpack(rows: pd.DataFrame, keys: np.ndarray, key_col: str):
     return np.concatenate(terms), np.concatenate(weights), np.repeat(pos[keep], lengths)
 
 
+def _dense_times_sparse(dense: np.ndarray, rows: np.ndarray, cols: np.ndarray,
+                        weights: np.ndarray, n_rows: int, chunk_rows: int = 1024) -> np.ndarray:
+    """dense @ S.T for a sparse S given as (row, col, weight) entries with n_rows rows.
+
+    S is densified ``chunk_rows`` rows at a time and multiplied with BLAS, so
+    memory stays bounded however many candidates a cell holds.
+    """
+    out = np.zeros((dense.shape[0], n_rows))
+    if len(rows) == 0 or dense.shape[0] == 0:
+        return out
+    width = dense.shape[1]
+    for first in range(0, n_rows, chunk_rows):
+        last = min(first + chunk_rows, n_rows)
+        pick = (rows >= first) & (rows < last)
+        block = np.zeros((last - first, width))
+        block[rows[pick] - first, cols[pick]] = weights[pick]
+        out[:, first:last] = dense @ block.T
+    return out
+
+
 def _sequential_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """left @ right.T with each entry summed position by position, left to right."""
     out = np.zeros((left.shape[0], right.shape[0]))
@@ -251,17 +273,15 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
         rterms, rweights, rrows = _unpack(rvec, rkeys, "rkey")
         vocab = np.unique(rterms)
         tindex = pd.Index(vocab)
-        rmat = np.zeros((len(rkeys), max(len(vocab), 1)))
-        rmat[rrows, tindex.get_indexer(rterms)] = rweights
-        rnorm = np.sqrt((rmat * rmat).sum(axis=1))
+        rcols = tindex.get_indexer(rterms)
+        rnorm = np.sqrt(np.bincount(rrows, weights=rweights * rweights, minlength=len(rkeys)))
         lterms, lweights, lrows = _unpack(lvec, lkeys, "lkey")
         lnorm = np.sqrt(np.bincount(lrows, weights=lweights * lweights, minlength=len(lkeys)))
-        lmat = np.zeros((len(lkeys), rmat.shape[1]))
+        lmat = np.zeros((len(lkeys), max(len(vocab), 1)))
         cols = tindex.get_indexer(lterms)
         ok = cols >= 0
         lmat[lrows[ok], cols[ok]] = lweights[ok]
-        scores = lmat @ rmat.T
-
+        scores = _dense_times_sparse(lmat, rrows, rcols, rweights, len(rkeys))
     if cosine:
         denom = np.multiply.outer(lnorm, rnorm)
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -317,10 +337,12 @@ def score_blocks(
 
     With ``all_positive`` every pair with a positive score is returned instead.
     """
+    # Sparse queries are densified per cell, sparse candidates stay compressed:
+    # small query blocks and large candidate blocks keep both replications low.
     if query_rows_per_block is None:
-        query_rows_per_block = 2048 if dense else 1024
+        query_rows_per_block = 2048 if dense else 256
     if candidate_rows_per_block is None:
-        candidate_rows_per_block = 2048 if dense else 1024
+        candidate_rows_per_block = 2048 if dense else 8192
     nl = _n_blocks(queries.keys, query_rows_per_block)
     nr = _n_blocks(candidates.keys, candidate_rows_per_block)
     left = _left_rows(queries, nl, nr, dense)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kindred.functions.vectors import rounded
 from kindred.operators import blocks
 from kindred.operators.text import ContentModel
+from kindred.operators.skew import salted_join
 
 
 def resolve_histories(requests: DataFrame, items: DataFrame) -> DataFrame:
@@ -38,12 +39,13 @@ def mean_profiles(resolved: DataFrame, vectors: DataFrame, key: str = "request_i
     """(key, term, weight): mean of the history items' vectors, positive weights only.
 
     Repeated items count each time; items without terms count in the divisor.
-    Histories are collapsed to (key, item, multiplicity) before the vector join.
+    Histories are collapsed to (key, item, multiplicity) before the vector join,
+    and items found in very many histories are split across partitions.
     """
     counts = history_counts(resolved, key)
     n_usable = counts.groupBy(key).agg(F.sum("n").alias("_n_usable"))
     sums = (
-        counts.join(vectors.select("item_id", "term", "weight"), "item_id")
+        salted_join(counts, vectors.select("item_id", "term", "weight"), "item_id", key)
         .groupBy(key, "term")
         .agg(F.sum(F.col("weight") * F.col("n")).alias("_sum"))
     )

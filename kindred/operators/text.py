@@ -34,18 +34,6 @@ class ContentModel:
     vocabulary: DataFrame
     vectors: DataFrame
 
-    def materialized(self) -> "ContentModel":
-        """The same model with its tables written to the checkpoint folder.
-
-        A fitted model is read several times by one scoring plan (candidates,
-        profiles, norms); materialising it once keeps tokenisation and
-        vocabulary selection from running again for every read.
-        """
-        return ContentModel(
-            items=cut_lineage(self.items),
-            vocabulary=cut_lineage(self.vocabulary),
-            vectors=cut_lineage(self.vectors),
-        )
 
 
 def hybrid_corpus(catalog: DataFrame, item_map: DataFrame) -> DataFrame:
@@ -136,29 +124,36 @@ def fit_content_model(
     stop_words=DEFAULT_STOP_WORDS,
     min_df: int = DEFAULT_MIN_DF,
     max_features: int = DEFAULT_MAX_FEATURES,
+    materialize: bool = False,
 ) -> ContentModel:
     """Fit TF-IDF on ``corpus`` (item_id, <order_key>, text).
 
-    N counts every corpus text, empty ones included.
+    N counts every corpus text, empty ones included.  With ``materialize`` the
+    term counts, vocabulary, vectors and item list are each written once to the
+    checkpoint folder, so tokenising runs a single time however often the
+    model is read afterwards.
     """
-    tokens = remove_stop_words(tokenize(corpus), stop_words)
-    n_docs = corpus.agg(F.count("*").alias("n_docs"))
-    vocabulary = select_vocabulary(term_statistics(tokens), n_docs, min_df, max_features)
-    vectors = tfidf_vectors(tokens, vocabulary)
-    items = corpus.select("item_id", F.col(order_key).cast("long").alias("order_key"))
+    keep = cut_lineage if materialize else (lambda df: df)
+    tokens = keep(remove_stop_words(tokenize(corpus), stop_words))
+    items = keep(corpus.select("item_id", F.col(order_key).cast("long").alias("order_key")))
+    n_docs = items.agg(F.count("*").alias("n_docs"))
+    vocabulary = keep(select_vocabulary(term_statistics(tokens), n_docs, min_df, max_features))
+    vectors = keep(tfidf_vectors(tokens, vocabulary))
     return ContentModel(items=items, vocabulary=vocabulary, vectors=vectors)
 
 
 def fit_hybrid_content(catalog, item_map, stop_words=DEFAULT_STOP_WORDS,
-                       min_df=DEFAULT_MIN_DF, max_features=DEFAULT_MAX_FEATURES) -> ContentModel:
+                       min_df=DEFAULT_MIN_DF, max_features=DEFAULT_MAX_FEATURES,
+                       materialize=False) -> ContentModel:
     """Content model of the hybrid scorer: rated catalog items, descriptions, stop words removed."""
     return fit_content_model(
-        hybrid_corpus(catalog, item_map), "item_index", stop_words, min_df, max_features
+        hybrid_corpus(catalog, item_map), "item_index", stop_words, min_df, max_features,
+        materialize,
     )
 
 
 def fit_routed_content(catalog, min_df=DEFAULT_MIN_DF,
-                       max_features=DEFAULT_MAX_FEATURES) -> ContentModel:
+                       max_features=DEFAULT_MAX_FEATURES, materialize=False) -> ContentModel:
     """Content model of the routed scorer: whole catalog, title + description, no stop words."""
     corpus = routed_corpus(catalog).withColumn("order_key", F.col("item_id"))
-    return fit_content_model(corpus, "order_key", (), min_df, max_features)
+    return fit_content_model(corpus, "order_key", (), min_df, max_features, materialize)

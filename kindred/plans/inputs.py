@@ -58,11 +58,11 @@ class Inputs:
 
     @cached_property
     def hybrid_content(self) -> text.ContentModel:
-        return text.fit_content_model(self.corpus, "item_index").materialized()
+        return text.fit_content_model(self.corpus, "item_index", materialize=True)
 
     @cached_property
     def routed_content(self) -> text.ContentModel:
-        return text.fit_routed_content(self.tables.item_catalog).materialized()
+        return text.fit_routed_content(self.tables.item_catalog, materialize=True)
 
     @cached_property
     def published_factors(self) -> FactorModel:

@@ -92,6 +92,30 @@ def als_sweeps_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def als_routed_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(request_id, user_id, rank, item_id, score): routed requests answered by a saved ALS model.
+
+    Fits explicit ALS on raw ids, saves it, loads it back with ``ALSModel.load``
+    and ranks every item for the users of the collaborative route, keeping each
+    request's first n items (n defaults to 10).  Users unknown to the model
+    get no rows.
+    """
+    from pyspark.ml.recommendation import ALSModel
+
+    inputs = Inputs(spark, data_dir)
+    path = work_dir(spark, "als_routed_top_k")
+    cf.fit_als(cut_lineage(raw_id_triples(inputs.current)), "user_id", "item_id").write().save(path)
+    model = cf.als_to_factor_model(ALSModel.load(path))
+    reqs = inputs.tables.routed_requests.where(
+        ~F.coalesce(F.col("use_content_based"), F.lit(False)) & F.col("user_id").isNotNull()
+    ).select(
+        "request_id",
+        "user_id",
+        F.coalesce(F.col("num_recommendations"), F.lit(10)).cast("int").alias("k"),
+    ).where(F.col("k") > 0)
+    return cf.top_k_for(reqs, model, "request_id")
+
+
 DEFAULT_CONFIG = {
     "als": {"rank": 10, "max_iter": 10, "reg_param": 0.1, "seed": 42},
     "content": {"min_df": 5, "max_features": 10_000},

@@ -40,14 +40,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/kindred/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
 
-    A reliable checkpoint survives lost executors, unlike a local checkpoint,
-    and pins a computed partitioning so later passes see identical rows.
+    The plan runs once; later readers start from the written files, so a lost
+    executor costs a re-read rather than a recomputation of the whole chain.
+    Columns computed before the write (partition ids, positions) are stored
+    as data and stay consistent for every later pass.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
@@ -61,3 +64,4 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+

@@ -150,3 +150,26 @@ def test_implicit_fit_returns_all_ids(spark, data_root):
         r.item_id for r in counts.select("item_id").distinct().collect()
     }
     assert cf.DEFAULT_RANK == len(rows[0].features)
+
+
+def test_routed_als_lists_are_ranked(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    rows = training.als_routed_top_k(spark, data_dir).collect()
+    inputs = Inputs(spark, data_dir)
+    raters = {r.user_id for r in inputs.current.select("user_id").distinct().collect()}
+    wanted = {
+        r.request_id: (r.num_recommendations if r.num_recommendations is not None else 10)
+        for r in inputs.tables.routed_requests.collect()
+        if r.user_id in raters and not r.use_content_based
+    }
+    n_items = inputs.current.select("item_id").distinct().count()
+    lists = {}
+    for r in rows:
+        lists.setdefault(r.request_id, []).append(r)
+    assert set(lists) == {q for q, n in wanted.items() if n > 0}
+    for q, items in lists.items():
+        items.sort(key=lambda r: r.rank)
+        assert [r.rank for r in items] == list(range(1, len(items) + 1))
+        assert len(items) == min(wanted[q], n_items)
+        rounded = [round(r.score, 6) for r in items]
+        assert rounded == sorted(rounded, reverse=True)
