@@ -51,11 +51,13 @@ class LatestRatingsTable:
         rows = self.log().where(F.col("kind") == kind).select("batch").distinct().collect()
         return sorted(r["batch"] for r in rows)
 
-    def apply(self, rows: DataFrame, batch_col: str = "batch") -> list[int]:
+    def apply(self, rows: DataFrame, batch_col: str = "batch",
+              batches: list[int] | None = None) -> list[int]:
         """Merge valid rating rows tagged with their batch id; returns the batches written.
 
         Each batch is reduced to its latest row per pair and written to its own
-        partition, replacing any earlier attempt at the same batch.
+        partition, replacing any earlier attempt at the same batch.  ``batches``
+        names the batch ids present when the caller knows them already.
         """
         reduced = (
             rows.groupBy(batch_col, "user_id", "item_id")
@@ -74,11 +76,13 @@ class LatestRatingsTable:
                 "_best.ingested_at",
             )
         )
-        batches = [r["batch"] for r in reduced.select("batch").distinct().collect()]
+        if batches is None:
+            batches = [r["batch"] for r in reduced.select("batch").distinct().collect()]
         if not batches:
             return []
+        # One writer per batch keeps each batch partition to a few files.
         (
-            reduced.write.mode("overwrite")
+            reduced.repartition("batch").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .parquet(self.deltas)

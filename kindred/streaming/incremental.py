@@ -34,8 +34,8 @@ def pending_days(valid: DataFrame, table: LatestRatingsTable) -> list[int]:
 def merge_days(
     raw: DataFrame,
     table: LatestRatingsTable,
-    days_per_job: int = 32,
-    compact_every: int = 4,
+    days_per_job: int = 92,
+    compact_every: int = 2,
     max_jobs: int | None = None,
 ) -> int:
     """Apply every pending day of ``raw`` to ``table`` in day order; returns days applied.
@@ -49,7 +49,7 @@ def merge_days(
         if max_jobs is not None and n >= max_jobs:
             break
         block = todo[start : start + days_per_job]
-        table.apply(valid.where(F.col("batch").isin(block)))
+        table.apply(valid.where(F.col("batch").isin(block)), batches=block)
         applied += len(block)
         if (n + 1) % compact_every == 0:
             table.compact()

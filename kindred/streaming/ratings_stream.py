@@ -54,7 +54,7 @@ def start_ratings_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(R.is_valid()).withColumn("batch", F.lit(batch_id).cast("long"))
-        table.apply(valid)
+        table.apply(valid, batches=[batch_id])
         rejects = cleaning.rejected_ratings(batch)
         earlier = _earlier_rejects(spark, quarantine, batch_id)
         if earlier is not None:
