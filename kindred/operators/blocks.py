@@ -72,6 +72,7 @@ PAIR_SCHEMA = T.StructType(
         T.StructField("okey", T.LongType()),
         T.StructField("score", T.DoubleType()),
         T.StructField("k", T.IntegerType()),
+        T.StructField("rank", T.IntegerType()),
     ]
 )
 
@@ -186,6 +187,7 @@ def _empty() -> pd.DataFrame:
             "okey": pd.Series([], dtype="int64"),
             "score": pd.Series([], dtype="float64"),
             "k": pd.Series([], dtype="int32"),
+            "rank": pd.Series([], dtype="int32"),
         }
     )
 
@@ -298,6 +300,7 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
     if all_positive:
         keep = valid & (scores > 0)
         r, c = np.nonzero(keep)
+        j = np.zeros(len(r), dtype=np.int64)
     else:
         kmax = int(min(kvals.max(initial=0), scores.shape[1]))
         if kmax <= 0:
@@ -315,6 +318,7 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
             "okey": okeys[c].astype(np.int64),
             "score": scores[r, c].astype(np.float64),
             "k": kvals[r].astype(np.int32),
+            "rank": (j + 1).astype(np.int32),
         }
     )
 
@@ -323,28 +327,23 @@ def _n_blocks(df: DataFrame, rows_per_block: int) -> int:
     return max(1, math.ceil(df.count() / rows_per_block))
 
 
-def score_blocks(
-    queries: Queries,
-    candidates: Candidates,
-    *,
-    dense: bool,
-    cosine: bool,
-    all_positive: bool = False,
-    query_rows_per_block: int | None = None,
-    candidate_rows_per_block: int | None = None,
-) -> DataFrame:
-    """Per-cell results (lkey, rkey, okey, score): each query's best ``k`` per cell.
-
-    With ``all_positive`` every pair with a positive score is returned instead.
-    """
+def _block_counts(queries: Queries, candidates: Candidates, dense: bool,
+                  query_rows_per_block: int | None,
+                  candidate_rows_per_block: int | None) -> tuple[int, int]:
     # Sparse queries are densified per cell, sparse candidates stay compressed:
     # small query blocks and large candidate blocks keep both replications low.
     if query_rows_per_block is None:
         query_rows_per_block = 2048 if dense else 256
     if candidate_rows_per_block is None:
-        candidate_rows_per_block = 2048 if dense else 8192
-    nl = _n_blocks(queries.keys, query_rows_per_block)
-    nr = _n_blocks(candidates.keys, candidate_rows_per_block)
+        candidate_rows_per_block = 4096 if dense else 8192
+    return (
+        _n_blocks(queries.keys, query_rows_per_block),
+        _n_blocks(candidates.keys, candidate_rows_per_block),
+    )
+
+
+def _cells(queries: Queries, candidates: Candidates, nl: int, nr: int, *, dense: bool,
+           cosine: bool, all_positive: bool) -> DataFrame:
     left = _left_rows(queries, nl, nr, dense)
     right = _right_rows(candidates, nl, nr, dense)
 
@@ -362,6 +361,26 @@ def score_blocks(
     )
 
 
+def score_blocks(
+    queries: Queries,
+    candidates: Candidates,
+    *,
+    dense: bool,
+    cosine: bool,
+    all_positive: bool = False,
+    query_rows_per_block: int | None = None,
+    candidate_rows_per_block: int | None = None,
+) -> DataFrame:
+    """Per-cell results (lkey, rkey, okey, score, k, rank): each query's best ``k`` per cell.
+
+    With ``all_positive`` every pair with a positive score is returned instead.
+    """
+    nl, nr = _block_counts(queries, candidates, dense, query_rows_per_block,
+                           candidate_rows_per_block)
+    return _cells(queries, candidates, nl, nr, dense=dense, cosine=cosine,
+                  all_positive=all_positive)
+
+
 def top_k(
     queries: Queries,
     candidates: Candidates,
@@ -369,13 +388,20 @@ def top_k(
     dense: bool,
     cosine: bool,
     round_places: int = 6,
-    **block_options,
+    query_rows_per_block: int | None = None,
+    candidate_rows_per_block: int | None = None,
 ) -> DataFrame:
     """(lkey, rank, rkey, okey, score): each query's best ``k`` candidates.
 
     Order: score rounded to ``round_places`` descending, then okey ascending.
+    When every candidate sits in one block, each cell's list is already the
+    final one; otherwise one window per query merges the cells' lists.
     """
-    cells = score_blocks(queries, candidates, dense=dense, cosine=cosine, **block_options)
+    nl, nr = _block_counts(queries, candidates, dense, query_rows_per_block,
+                           candidate_rows_per_block)
+    cells = _cells(queries, candidates, nl, nr, dense=dense, cosine=cosine, all_positive=False)
+    if nr == 1:
+        return cells.select("lkey", "rank", "rkey", "okey", "score")
     order = Window.partitionBy("lkey").orderBy(
         F.round("score", round_places).desc(), F.col("okey").asc()
     )

@@ -21,8 +21,9 @@ def _brute_top_k(q, c, okeys, ks, excluded, cosine):
     return out
 
 
+@pytest.mark.parametrize("candidate_rows", [9, 1000])
 @pytest.mark.parametrize("dense", [True, False])
-def test_blocked_top_k_equals_brute_force(spark, dense):
+def test_blocked_top_k_equals_brute_force(spark, dense, candidate_rows):
     rng = np.random.default_rng(5)
     nq, nc, dim = 37, 53, 6
     q = rng.integers(-2, 3, size=(nq, dim)).astype(float)
@@ -59,7 +60,7 @@ def test_blocked_top_k_equals_brute_force(spark, dense):
         dense=dense,
         cosine=not dense,
         query_rows_per_block=8,
-        candidate_rows_per_block=9,
+        candidate_rows_per_block=candidate_rows,
     ).collect()
     got = {}
     for r in sorted(ranked, key=lambda r: (r.lkey, r.rank)):
