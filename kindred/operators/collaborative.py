@@ -129,7 +129,11 @@ def fit_als(
     implicit: bool = False,
     alpha: float = 1.0,
 ) -> ALSModel:
-    """Fit MLlib ALS (no non-negativity), with lineage cut in the shared checkpoint folder."""
+    """Fit MLlib ALS (no non-negativity).
+
+    ALS partitions and persists its rating blocks once, so the input is read a
+    single time; factor lineage is checkpointed in the shared folder.
+    """
     checkpoint_root(triples.sparkSession)
     als = ALS(
         rank=rank,

@@ -39,17 +39,17 @@ def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, term_index, df, idf) of the hybrid content model."""
-    return Inputs(spark, data_dir).hybrid_content.vocabulary
+    return Inputs(spark, data_dir).hybrid_content_plan.vocabulary
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(item_id, term, weight): unit TF-IDF vectors of the hybrid content model."""
-    return Inputs(spark, data_dir).hybrid_content.vectors
+    return Inputs(spark, data_dir).hybrid_content_plan.vectors
 
 
 def tfidf_vectors_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """(item_id, term, weight): unit TF-IDF vectors of the routed content model."""
-    return Inputs(spark, data_dir).routed_content.vectors
+    return Inputs(spark, data_dir).routed_content_plan.vectors
 
 
 def resolve_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def dot_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniform_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """(rank, item_id, score): the routed content list every user gets, first ``k``."""
-    scores = content.uniform_scores(Inputs(spark, data_dir).routed_content)
+    scores = content.uniform_scores(Inputs(spark, data_dir).routed_content_plan)
     top = scores.orderBy(F.round("score", 6).desc(), F.col("item_id").asc()).limit(k)
     # At most k rows remain, so the final numbering window is bounded.
     order = Window.orderBy(F.round("score", 6).desc(), F.col("item_id").asc())

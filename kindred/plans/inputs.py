@@ -56,6 +56,16 @@ class Inputs:
     def corpus(self) -> DataFrame:
         return text.hybrid_corpus(self.tables.item_catalog, self.item_map)
 
+    @cached_property
+    def hybrid_content_plan(self) -> text.ContentModel:
+        """The hybrid content model as one lazy plan, for jobs that read it once."""
+        return text.fit_content_model(self.corpus, "item_index")
+
+    @cached_property
+    def routed_content_plan(self) -> text.ContentModel:
+        """The routed content model as one lazy plan, for jobs that read it once."""
+        return text.fit_routed_content(self.tables.item_catalog)
+
     @cached_property
     def hybrid_content(self) -> text.ContentModel:
         return text.fit_content_model(self.corpus, "item_index", materialize=True)

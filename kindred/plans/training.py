@@ -50,7 +50,7 @@ def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """(side, idx, features): explicit ALS on dense indices."""
     inputs = Inputs(spark, data_dir)
-    triples = cut_lineage(indexing.encode_triples(inputs.current, inputs.user_map, inputs.item_map))
+    triples = indexing.encode_triples(inputs.current, inputs.user_map, inputs.item_map)
     model = cf.fit_als(triples, "user_index", "item_index")
     return cf.als_factor_rows(model, "idx", "int")
 
@@ -62,7 +62,7 @@ def raw_id_triples(current: DataFrame) -> DataFrame:
 def als_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """(side, id, features): explicit ALS keyed by raw ids; the model is saved for serving."""
     inputs = Inputs(spark, data_dir)
-    model = cf.fit_als(cut_lineage(raw_id_triples(inputs.current)), "user_id", "item_id")
+    model = cf.fit_als(raw_id_triples(inputs.current), "user_id", "item_id")
     model.write().overwrite().save(work_dir(spark, "als_raw_ids"))
     return cf.als_factor_rows(model, "id", "bigint")
 
@@ -73,7 +73,7 @@ def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     triples = counts.select(
         "user_id", "item_id", F.col("n_events").cast("float").alias("rating")
     )
-    model = cf.fit_als(cut_lineage(triples), "user_id", "item_id", implicit=True)
+    model = cf.fit_als(triples, "user_id", "item_id", implicit=True)
     return cf.als_factor_rows(model, "id", "bigint")
 
 
@@ -104,7 +104,7 @@ def als_routed_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inputs = Inputs(spark, data_dir)
     path = work_dir(spark, "als_routed_top_k")
-    cf.fit_als(cut_lineage(raw_id_triples(inputs.current)), "user_id", "item_id").write().save(path)
+    cf.fit_als(raw_id_triples(inputs.current), "user_id", "item_id").write().save(path)
     model = cf.als_to_factor_model(ALSModel.load(path))
     reqs = inputs.tables.routed_requests.where(
         ~F.coalesce(F.col("use_content_based"), F.lit(False)) & F.col("user_id").isNotNull()
@@ -144,7 +144,7 @@ def train_hybrid_job(spark: SparkSession, config: dict) -> Bundle:
     current = cut_lineage(cleaning.current_ratings(ratings))
     user_map = indexing.fit_index(current, "user_id", "user_index")
     item_map = indexing.fit_index(current, "item_id", "item_index")
-    triples = cut_lineage(indexing.encode_triples(current, user_map, item_map))
+    triples = indexing.encode_triples(current, user_map, item_map)
     model = cf.fit_als(
         triples, "user_index", "item_index", rank=als["rank"], max_iter=als["max_iter"],
         reg_param=als["reg_param"], seed=als["seed"],
@@ -203,7 +203,7 @@ def train_routed_job(spark: SparkSession, config: dict) -> None:
     catalog = read_declared(spark, conf["item_catalog"], schemas.ITEM_CATALOG)
     current = cleaning.current_ratings(ratings)
     model = cf.fit_als(
-        cut_lineage(raw_id_triples(current)), "user_id", "item_id", rank=als["rank"],
+        raw_id_triples(current), "user_id", "item_id", rank=als["rank"],
         max_iter=als["max_iter"], reg_param=als["reg_param"], seed=als["seed"],
     )
     out = conf["output"]
