@@ -23,10 +23,12 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: str) -> D
     ``spread_by`` is a column of ``big`` whose hash picks the salt of a row
     (for example the user or request id), so one hot key's rows are spread
     over ``splits`` partitions.  The partition count is the session's shuffle
-    partition count, fixed so that the expansion after the join is spread too.
+    partition count, capped at four per core, and fixed so that the expansion
+    after the join is spread too.
     """
     spark = big.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
     per_key = big.groupBy(key).agg(F.count("*").alias("_rows"))
     average = big.agg(F.count("*")).scalar() / F.lit(parts)
     hot = per_key.where(F.col("_rows") > average).select(

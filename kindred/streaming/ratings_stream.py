@@ -18,6 +18,7 @@ from kindred.operators import cleaning
 from kindred.sources import schemas
 from kindred.sources.upsert import LatestRatingsTable
 from kindred.sources.workspace import work_dir
+from kindred.streaming.session import start_with_state_partitions
 
 
 def rating_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -69,7 +70,7 @@ def start_ratings_upsert(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(spark, writer)
 
 
 def start_popularity_counts(
@@ -100,7 +101,7 @@ def start_popularity_counts(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(spark, writer)
 
 
 def read_popularity(spark: SparkSession, output: str) -> DataFrame:
