@@ -46,12 +46,19 @@ def test_hybrid_stream_answers_each_request_once_across_restart(spark, data_root
     first = spark.read.parquet(parts[0])
     replay = first.limit(1)
     spark.read.parquet(parts[0]).write.parquet(f"{src}/a")
-    q = requests.start_hybrid_stream(spark, src, f"{root}/bundle", f"{root}/out", f"{root}/ckpt")
+    held = []
+    q = requests.start_hybrid_stream(
+        spark, src, f"{root}/bundle", f"{root}/out", f"{root}/ckpt", held=held
+    )
     q.awaitTermination()
+    requests.release(held)
     spark.read.parquet(parts[1]).write.parquet(f"{src}/b")
     spark.read.parquet(parts[2]).unionByName(replay).write.parquet(f"{src}/c")
-    q = requests.start_hybrid_stream(spark, src, f"{root}/bundle", f"{root}/out", f"{root}/ckpt")
+    q = requests.start_hybrid_stream(
+        spark, src, f"{root}/bundle", f"{root}/out", f"{root}/ckpt", held=held
+    )
     q.awaitTermination()
+    requests.release(held)
     got = requests.read_responses(spark, f"{root}/out")
     assert got.count() == got.select("request_id").distinct().count()
     want = serving.serve_hybrid(distinct_requests(raw), hybrid_bundle(inputs))
