@@ -131,7 +131,6 @@ def quality_report(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     events = drop_replays(raw)
     per_event = events.agg(
-        F.count("*").alias("_events"),
         F.sum(F.col("user_id").isNull().cast("long")).alias("missing_user"),
         F.sum(F.col("item_id").isNull().cast("long")).alias("missing_item"),
         F.sum(F.col("rating").isNull().cast("long")).alias("missing_rating"),
@@ -141,11 +140,12 @@ def quality_report(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         ),
         F.sum((R.is_valid() & _is_late()).cast("long")).alias("late"),
     )
-    rows = raw.agg(F.count("*").alias("_rows"))
-    replayed = rows.select(_named("replayed", F.col("_rows")).alias("c")).select("c.*")
-    replayed = replayed.unionByName(
-        per_event.select(_named("replayed", -F.col("_events")).alias("c")).select("c.*")
-    ).groupBy("check").agg(F.sum("n").alias("n"))
+    totals = raw.agg(
+        F.count("*").alias("_rows"), F.count_distinct("event_id").alias("_events")
+    )
+    replayed = totals.select(
+        F.lit("replayed").alias("check"), (F.col("_rows") - F.col("_events")).alias("n")
+    )
 
     valid = events.where(R.is_valid())
     unknown = (
