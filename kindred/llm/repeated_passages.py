@@ -37,10 +37,11 @@ from kindred.sources.workspace import cut_lineage
 
 PASSAGE = 100
 SEED = 32
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 3_000_000
+HASHED_BYTES = 500_000
 #: Blocks of one task, blocks whose seeds one merge task takes together, and the least number of those.
-BLOCKS_PER_TASK = 4
-BLOCKS_PER_MERGE = 16
+BLOCKS_PER_TASK = 8
+BLOCKS_PER_MERGE = 32
 MIN_MERGES = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -94,8 +95,21 @@ def anchored_windows(text: np.ndarray, lengths: list[int]) -> tuple[np.ndarray,
     """(seed hash, anchor, first, last) for each run of passages with one anchor.
 
     ``text`` holds documents of the given lengths one after the other; passages
-    ``first`` to ``last`` start in one document and end there.
+    ``first`` to ``last`` start in one document and end there.  Documents are
+    hashed about ``HASHED_BYTES`` at a time, as hashes take many times their size.
     """
+    parts, held, start = [], [], 0
+    for i, length in enumerate(lengths):
+        held.append(length)
+        if sum(held) >= HASHED_BYTES or i + 1 == len(lengths):
+            end = start + sum(held)
+            seeds, *places = _hashed_windows(text[start:end], held)
+            parts.append((seeds, *(p + start for p in places)))
+            held, start = [], end
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _hashed_windows(text: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, ...]:
     n = len(text) - PASSAGE + 1
     if n < 1:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
@@ -121,7 +135,8 @@ def anchored_windows(text: np.ndarray, lengths: list[int]) -> tuple[np.ndarray,
     last = np.r_[first[1:], n] - 1
     inside = anchor[first] >= 0
     first, last = first[inside], last[inside]
-    return code[anchor[first]], anchor[first], first, last
+    # Anchors have small hashes; another product spreads them evenly over the merge tasks.
+    return code[anchor[first]] * _MIX, anchor[first], first, last
 
 
 def _merge_number(seeds: np.ndarray, merges: int) -> np.ndarray:
@@ -296,7 +311,7 @@ def _cut(blocks: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             text = _opened(row)
-            repeated = np.zeros(len(text) + 1, np.int64)
+            repeated = np.zeros(len(text) + 1, np.int32)
             for part in row["found"] or []:
                 verdicts = np.frombuffer(zstandard.decompress(part["verdicts"]), np.uint8)
                 sizes = _unpacked(part["sizes"], np.int16).astype(np.int64) - PASSAGE
@@ -310,7 +325,7 @@ def _cut(blocks: DataFrame) -> DataFrame:
                 count = np.repeat(sizes, times)[later]
                 inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 repeated[np.repeat(places[later], count) + inner] = 1
-            total = np.cumsum(repeated)[:-1]
+            total = np.cumsum(repeated, dtype=np.int32)[:-1]
             total[PASSAGE:] -= total[:-PASSAGE].copy()
             covered = total > 0
             out, at = [], 0
