@@ -35,8 +35,8 @@ DEPTH = 3
 MIN_SHARE = 1e-5
 MIN_DIVERGENCE = 0.02
 NEXT_DISCOUNT = 0.75
-#: Words whose counts are kept in memory while scoring.
-COMMON_WORDS = 200_000
+#: Words that make up this part of all tokens have their counts in memory while scoring.
+COMMON_SHARE = 2e-6
 _FLUSH = 1_000_000
 #: The end of a text, counted as a token; no word is empty.
 END = b""
@@ -209,7 +209,9 @@ def learn(documents: DataFrame, words: DataFrame, depth: int = DEPTH) -> SuffixT
     ).first()
     tokens, distinct, once, twice = (x or 0 for x in stats)
     at_least = max(2, int(np.ceil(MIN_SHARE * tokens)))
-    top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    # At most 1 / COMMON_SHARE rows.
+    common = words.where(F.col("n") >= COMMON_SHARE * tokens).collect()
+    top = sorted(common, key=lambda r: (-r["n"], r["word"]))
     counts = np.array([0, *(r["n"] for r in top)], np.int64)
     tree = SuffixTree(
         words={bytes(r["word"]): i for i, r in enumerate(top, 1)},
