@@ -65,6 +65,9 @@ _RIGHT_SCHEMA = T.StructType(
     ]
 )
 
+#: Rankings compare scores rounded to this many decimal places.
+ROUND_PLACES = 6
+
 PAIR_SCHEMA = T.StructType(
     [
         T.StructField("lkey", T.LongType()),
@@ -305,7 +308,7 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
         kmax = int(min(kvals.max(initial=0), scores.shape[1]))
         if kmax <= 0:
             return _empty()
-        ranked = np.where(valid, np.round(scores, 6), -np.inf)
+        ranked = np.where(valid, _half_up(scores.astype(np.float64)), -np.inf)
         order = np.argsort(-ranked, axis=1, kind="stable")[:, :kmax]
         taken = np.take_along_axis(valid, order, axis=1)
         within = np.arange(kmax)[None, :] < kvals[:, None]
@@ -323,6 +326,11 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
     )
 
 
+def _half_up(scores: np.ndarray) -> np.ndarray:
+    """Scores in units of the last ranked decimal place, halves away from zero."""
+    return np.sign(scores) * np.floor(np.abs(scores) * 10.0**ROUND_PLACES + 0.5)
+
+
 def _n_blocks(df: DataFrame, rows_per_block: int) -> int:
     return max(1, math.ceil(df.count() / rows_per_block))
 
@@ -387,24 +395,19 @@ def top_k(
     *,
     dense: bool,
     cosine: bool,
-    round_places: int = 6,
     query_rows_per_block: int | None = None,
     candidate_rows_per_block: int | None = None,
 ) -> DataFrame:
     """(lkey, rank, rkey, okey, score): each query's best ``k`` candidates.
 
-    Order: score rounded to ``round_places`` descending, then okey ascending.
-    When every candidate sits in one block, each cell's list is already the
-    final one; otherwise one window per query merges the cells' lists.
+    Order: score rounded half up to ``ROUND_PLACES`` descending, then okey ascending.
+    One window per query merges the cells' lists, which are cut by the same rule.
     """
     nl, nr = _block_counts(queries, candidates, dense, query_rows_per_block,
                            candidate_rows_per_block)
     cells = _cells(queries, candidates, nl, nr, dense=dense, cosine=cosine, all_positive=False)
-    if nr == 1:
-        return cells.select("lkey", "rank", "rkey", "okey", "score")
-    order = Window.partitionBy("lkey").orderBy(
-        F.round("score", round_places).desc(), F.col("okey").asc()
-    )
+    rounded = F.signum("score") * F.floor(F.abs("score") * F.lit(10.0**ROUND_PLACES) + 0.5)
+    order = Window.partitionBy("lkey").orderBy(rounded.desc(), F.col("okey").asc())
     return (
         cells.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= F.col("k"))

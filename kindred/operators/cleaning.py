@@ -87,10 +87,8 @@ def split_by_time(current: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame
 
 
 def _is_late() -> Column:
-    delay = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(
-        F.col("timestamp").cast("timestamp")
-    )
-    return delay > 86_400 * 1_000_000
+    # Both columns have no time zone, so a day is 24 hours whatever the session's zone.
+    return F.expr("ingested_at - timestamp > INTERVAL '1' DAY")
 
 
 def _named(name: str, value: Column) -> Column:

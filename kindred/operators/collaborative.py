@@ -128,13 +128,15 @@ def fit_als(
     seed: int = DEFAULT_SEED,
     implicit: bool = False,
     alpha: float = 1.0,
+    blocks: int | None = None,
 ) -> ALSModel:
-    """Fit MLlib ALS (no non-negativity).
+    """Fit MLlib ALS (no non-negativity) in ``blocks`` user and item blocks, by default one per core.
 
     ALS partitions and persists its rating blocks once, so the input is read a
     single time; factor lineage is checkpointed in the shared folder.
     """
     checkpoint_root(triples.sparkSession)
+    blocks = blocks or max(DEFAULT_BLOCKS, triples.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -147,8 +149,8 @@ def fit_als(
         alpha=alpha,
         nonnegative=False,
         coldStartStrategy="drop",
-        numUserBlocks=DEFAULT_BLOCKS,
-        numItemBlocks=DEFAULT_BLOCKS,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         checkpointInterval=5,
     )
     return als.fit(triples.where(F.col(rating_col).isNotNull()))

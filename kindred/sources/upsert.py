@@ -13,6 +13,7 @@ data stays plain Parquet partitioned by batch id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,11 +38,15 @@ class LatestRatingsTable:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def _commit(self, batches: list[int], kind: str) -> None:
-        rows = [(int(b), kind) for b in batches]
+        self._commit_rows([(int(b), kind) for b in batches])
+
+    def _commit_rows(self, rows: list[tuple[int, str]]) -> None:
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
@@ -95,11 +100,10 @@ class LatestRatingsTable:
         bases = self.committed("base")
         deltas = self.committed("delta")
         parts = []
-        since = None
         if bases:
-            since = bases[-1]
-            parts.append(self.spark.read.parquet(f"{self.bases}/batch={since}"))
-        newer = [b for b in deltas if since is None or b > since]
+            parts.append(self.spark.read.parquet(f"{self.bases}/batch={bases[-1]}"))
+        merged_before = set(self.committed("merged"))
+        newer = [b for b in deltas if b not in merged_before]
         if newer:
             d = self.spark.read.parquet(self.deltas).where(F.col("batch").isin(newer))
             parts.append(d.drop("batch"))
@@ -121,10 +125,14 @@ class LatestRatingsTable:
         return latest_per_pair(merged).select(*CURRENT_COLUMNS)
 
     def compact(self) -> None:
-        """Write the merged table as a new base at the last committed batch."""
+        """Write the merged table as a new base and log which batches all bases cover.
+
+        Every base has a folder of its own, so none is overwritten while it is read,
+        and a batch that arrives late counts whatever its number.
+        """
         deltas = self.committed("delta")
         if not deltas:
             return
-        last = deltas[-1]
-        self.read().write.mode("overwrite").parquet(f"{self.bases}/batch={last}")
-        self._commit([last], "base")
+        number = max(self.committed("base"), default=0) + 1
+        self.read().write.mode("overwrite").parquet(f"{self.bases}/batch={number}")
+        self._commit_rows([(number, "base"), *((b, "merged") for b in deltas)])
