@@ -219,25 +219,19 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     A text without secrets, null included, stays as it is.
     """
-    text = documents.schema["text"]
-    found = scan_secrets(documents)
+
+    def masked(text: str | None) -> str | None:
+        spans = find_secrets(text or "")[1]
+        if not spans:
+            return text
+        parts, at = [], 0
+        for start, _, end in spans:
+            if start >= at:
+                parts += [text[at:start], mask]
+            at = max(at, end)
+        return "".join([*parts, text[at:]])
 
     def make():
-        def replace(batch: pa.RecordBatch) -> list:
-            out = []
-            for value, spans in zip(
-                batch.column("text").to_pylist(), batch.column("secrets").to_pylist(), strict=True
-            ):
-                if spans:
-                    parts, at = [], 0
-                    for s in spans:
-                        if s["start"] >= at:
-                            parts += [value[at : s["start"]], mask]
-                        at = max(at, s["end"])
-                    value = "".join([*parts, value[at:]])
-                out.append(value)
-            return [out]
-
-        return replace
-
-    return add_columns(found, [text], make).select(documents.columns)
+        return lambda batch: [[masked(t) for t in batch.column("text").to_pylist()]]
+
+    return add_columns(documents, [documents.schema["text"]], make).select(documents.columns)
