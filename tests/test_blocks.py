@@ -95,3 +95,8 @@ def test_all_positive_pairs(spark):
     assert got.keys() == want.keys()
     for key, value in want.items():
         assert got[key] == pytest.approx(value)
+
+
+def test_half_way_scores_round_away_from_zero():
+    scores = np.array([0.0078125, 0.0078124, -0.0078125])
+    assert blocks._half_up(scores).tolist() == [7813, 7812, -7813]
