@@ -119,6 +119,55 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def compare_tables(written: DataFrame, read: DataFrame, part: str) -> DataFrame:
+    """(part, rows_written, rows_read, values_read, rows_lost, rows_added) of two tables with equal columns.
+
+    A row is lost or added if the other table has no equal row in the same part;
+    null equals only null.
+    """
+    columns = [c for c in written.columns if c != part]
+    values = sum((F.col(f"`{c}`").isNotNull().cast("long") for c in columns), F.lit(0))
+    sides = written.withColumns({"_w": F.lit(1), "_r": F.lit(0)}).unionByName(
+        read.withColumns({"_w": F.lit(0), "_r": F.lit(1)})
+    )
+    rows = sides.groupBy(part, *columns).agg(F.sum("_w").alias("_w"), F.sum("_r").alias("_r"))
+    return rows.groupBy(F.col(part).alias("part")).agg(
+        F.sum("_w").alias("rows_written"),
+        F.sum("_r").alias("rows_read"),
+        F.sum(F.col("_r") * values).alias("values_read"),
+        F.sum(F.when(F.col("_r") == 0, F.col("_w")).otherwise(0)).alias("rows_lost"),
+        F.sum(F.when(F.col("_w") == 0, F.col("_r")).otherwise(0)).alias("rows_added"),
+    )
+
+
+def roundtrip_job(spark: SparkSession, ratings_path: str, catalog_path: str, output_path: str) -> DataFrame:
+    """Write the curated ratings by ingestion day and the catalog, and compare both with what is read back."""
+    day = F.col("ingested_at").cast("date").cast("string")
+    ratings = cleaning.curated_ratings(read_declared(spark, ratings_path, schemas.RATINGS)).withColumn("day", day)
+    # Ranges keep a day in few files and split a day that is large.
+    ratings.repartitionByRange("day", "event_id").write.mode("overwrite").partitionBy("day").parquet(
+        f"{output_path}/ratings"
+    )
+    ingest_catalog_job(spark, catalog_path, f"{output_path}/item_catalog")
+    stored = read_declared(spark, f"{output_path}/ratings", schemas.RATINGS)
+    stored_catalog = read_declared(spark, f"{output_path}/item_catalog", schemas.ITEM_CATALOG)
+    catalog = read_declared(spark, catalog_path, schemas.ITEM_CATALOG)
+    whole = F.lit("all")
+    by_day = compare_tables(ratings, stored.withColumn("day", F.col("day").cast("string")), "day")
+    at_once = compare_tables(catalog.withColumn("day", whole), stored_catalog.withColumn("day", whole), "day")
+    return by_day.select(F.lit("ratings").alias("table_name"), "*").unionByName(
+        at_once.select(F.lit("item_catalog").alias("table_name"), "*")
+    )
+
+
+def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove for a folder's ratings and catalog that storing them changes no row and no value."""
+    return roundtrip_job(
+        spark, table_path(data_dir, "ratings"), table_path(data_dir, "item_catalog"),
+        work_dir(spark, "table_roundtrip"),
+    )
+
+
 # DuckDB statements of what these jobs return, over views named after the input tables.
 REPLAY_FREE_RATINGS_SQL = """
 SELECT DISTINCT ON (event_id) event_id, user_id, item_id, rating, "timestamp", ingested_at

@@ -17,6 +17,7 @@ from __future__ import annotations
 import argparse
 import json
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from kindred.operators import collaborative as cf
 from kindred.plans import sql_fragments as Q
 from kindred.plans.inputs import Inputs
 from kindred.sources import schemas
-from kindred.sources.bundle import Bundle, save_bundle
+from kindred.sources.bundle import Bundle, load_bundle, save_bundle
 from kindred.sources.tables import read_declared, table_path
 from kindred.sources.workspace import cut_lineage, work_dir
 
@@ -100,8 +101,6 @@ def als_routed_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     request's first n items (n defaults to 10).  Users unknown to the model
     get no rows.
     """
-    from pyspark.ml.recommendation import ALSModel
-
     inputs = Inputs(spark, data_dir)
     path = work_dir(spark, "als_routed_top_k")
     cf.fit_als(raw_id_triples(inputs.current), "user_id", "item_id").write().save(path)
@@ -157,7 +156,7 @@ def train_hybrid_job(spark: SparkSession, config: dict) -> Bundle:
     ).select("item_id", F.col("id").alias("item_index"), "features")
     content = text.fit_content_model(
         text.hybrid_corpus(catalog, item_map), "item_index",
-        conf.get("stop_words", DEFAULT_STOP_WORDS), cb["min_df"], cb["max_features"],
+        conf.get("stop_words", DEFAULT_STOP_WORDS), cb["min_df"], cb["max_features"], materialize=True,
     )
     metadata = spark.range(1).select(
         F.lit(conf["model_cf"]).alias("model_cf"),
@@ -192,7 +191,7 @@ def train_hybrid_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
             "output": out,
         },
     )
-    return spark.read.parquet(f"{out}/user_factors").select("user_id", "user_index", "features")
+    return load_bundle(spark, out).factors.users.select("user_id", "user_index", "features")
 
 
 def train_routed_job(spark: SparkSession, config: dict) -> None:
@@ -208,12 +207,22 @@ def train_routed_job(spark: SparkSession, config: dict) -> None:
     )
     out = conf["output"]
     model.write().overwrite().save(f"{out}/als")
-    content = text.fit_routed_content(catalog, cb["min_df"], cb["max_features"])
+    content = text.fit_routed_content(catalog, cb["min_df"], cb["max_features"], materialize=True)
     content.vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary")
     content.vectors.write.mode("overwrite").parquet(f"{out}/item_vectors")
     content.items.write.mode("overwrite").parquet(f"{out}/content_items")
 
 
+def load_routed_models(spark: SparkSession, path: str) -> tuple[cf.FactorModel, text.ContentModel]:
+    """The factor model and the content model that :func:`train_routed_job` saved under ``path``."""
+    content = text.ContentModel(
+        items=spark.read.parquet(f"{path}/content_items"),
+        vocabulary=spark.read.parquet(f"{path}/vocabulary"),
+        vectors=spark.read.parquet(f"{path}/item_vectors"),
+    )
+    return cf.als_to_factor_model(ALSModel.load(f"{path}/als")), content
+
+
 def train_routed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the routed models; returns the saved content vectors."""
     out = work_dir(spark, "train_routed_models")

@@ -1,138 +1,93 @@
 """A keyed table that keeps the latest row per (user, item), updated in batches.
 
-Each applied batch is written once as its own delta partition and recorded in
-a small commit log; readers merge the latest compacted base with the committed
-deltas after it.  Because "latest" is a maximum over (ingested_at, event_id),
-merging is order-free and idempotent: re-applying a batch, or a batch arriving
-late, cannot change the answer.  A batch whose write failed before its log
-entry is invisible to readers and is simply written again on retry.
+Every write goes to a new folder and counts once the commit log names it, so a
+failed write is invisible and is simply repeated.  Readers merge the parts that
+no later part covers.  "Latest" is a maximum over (ingested_at, event_id), so the
+order of merging does not matter: a repeated or late batch cannot change the answer.
 
 This replaces a table format with MERGE support when none is available; the
-data stays plain Parquet partitioned by batch id.
+data stays plain Parquet.  Parts that a compaction has covered stay on disk for
+readers that still use them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kindred.operators.cleaning import CURRENT_COLUMNS, latest_per_pair
 
-_LOG_SCHEMA = T.StructType(
-    [T.StructField("batch", T.LongType()), T.StructField("kind", T.StringType())]
+_LOG_SCHEMA = "batch long, digest long, kind string, part string"
+_TABLE_SCHEMA = (
+    "user_id long, item_id long, rating long, timestamp timestamp_ntz, event_id long, ingested_at timestamp_ntz"
 )
 
 
 class LatestRatingsTable:
-    """Current ratings kept as base snapshots plus per-batch deltas under ``root``."""
+    """Current ratings kept under ``root`` as parts plus a log of what they hold.
+
+    Log rows of kind 'delta' name a batch and the part that holds it, 'base' a
+    compacted part, and 'merged' a part that a base covers.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.deltas = f"{self.root}/deltas"
-        self.bases = f"{self.root}/bases"
-        self.log_path = f"{self.root}/_log"
 
     def log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
-    def _commit(self, batches: list[int], kind: str) -> None:
-        self._commit_rows([(int(b), kind) for b in batches])
+    def _commit(self, rows: list[tuple]) -> None:
+        """Add log rows in one file, so they appear together or not at all."""
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
-    def _commit_rows(self, rows: list[tuple[int, str]]) -> None:
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
-        )
+    def _write(self, rows: DataFrame) -> str:
+        part = uuid.uuid4().hex
+        rows.select(*CURRENT_COLUMNS).write.parquet(f"{self.root}/parts/{part}")
+        return part
 
-    def committed(self, kind: str = "delta") -> list[int]:
-        """Batch ids committed as ``kind``, ascending (one small row per batch)."""
-        rows = self.log().where(F.col("kind") == kind).select("batch").distinct().collect()
+    def committed(self) -> list[int]:
+        """Ids of all applied batches, ascending."""
+        rows = self.log().where("kind = 'delta'").select("batch").distinct().collect()
         return sorted(r["batch"] for r in rows)
 
-    def apply(self, rows: DataFrame, batch_col: str = "batch",
-              batches: list[int] | None = None) -> list[int]:
-        """Merge valid rating rows tagged with their batch id; returns the batches written.
+    def apply(self, rows: DataFrame, batches: dict[int, int | None]) -> None:
+        """Merge the valid rating ``rows`` of ``batches``, a digest (or none) for each batch id.
 
-        Each batch is reduced to its latest row per pair and written to its own
-        partition, replacing any earlier attempt at the same batch.  ``batches``
-        names the batch ids present when the caller knows them already.
+        The rows are reduced to the latest per pair and written by as many tasks
+        as the shuffle has partitions, however few batches they come from.
         """
-        reduced = (
-            rows.groupBy(batch_col, "user_id", "item_id")
-            .agg(
-                F.max(
-                    F.struct("ingested_at", "event_id", "rating", "timestamp")
-                ).alias("_best")
-            )
-            .select(
-                F.col(batch_col).cast("long").alias("batch"),
-                "user_id",
-                "item_id",
-                "_best.rating",
-                "_best.timestamp",
-                "_best.event_id",
-                "_best.ingested_at",
-            )
-        )
-        if batches is None:
-            batches = [r["batch"] for r in reduced.select("batch").distinct().collect()]
-        if not batches:
-            return []
-        # One writer per batch keeps each batch partition to a few files.
-        (
-            reduced.repartition("batch").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.deltas)
-        )
-        self._commit(sorted(batches), "delta")
-        return sorted(batches)
+        if batches:
+            part = self._write(latest_per_pair(rows))
+            self._commit([(batch, digest, "delta", part) for batch, digest in batches.items()])
 
-    def read(self) -> DataFrame:
-        """The current table: latest row per (user, item) over base and committed deltas."""
-        bases = self.committed("base")
-        deltas = self.committed("delta")
-        parts = []
-        if bases:
-            parts.append(self.spark.read.parquet(f"{self.bases}/batch={bases[-1]}"))
-        merged_before = set(self.committed("merged"))
-        newer = [b for b in deltas if b not in merged_before]
-        if newer:
-            d = self.spark.read.parquet(self.deltas).where(F.col("batch").isin(newer))
-            parts.append(d.drop("batch"))
+    def _live_parts(self) -> list[str]:
+        log = self.log()
+        covered = log.where("kind = 'merged'").select("part")
+        live = log.where("kind != 'merged'").select("part").distinct().join(covered, "part", "left_anti")
+        return [r["part"] for r in live.collect()]
+
+    def _merged(self, parts: list[str]) -> DataFrame:
         if not parts:
-            schema = T.StructType(
-                [
-                    T.StructField("user_id", T.LongType()),
-                    T.StructField("item_id", T.LongType()),
-                    T.StructField("rating", T.LongType()),
-                    T.StructField("timestamp", T.TimestampNTZType()),
-                    T.StructField("event_id", T.LongType()),
-                    T.StructField("ingested_at", T.TimestampNTZType()),
-                ]
-            )
-            return self.spark.createDataFrame([], schema)
-        merged = parts[0].select(*CURRENT_COLUMNS)
-        for part in parts[1:]:
-            merged = merged.unionByName(part.select(*CURRENT_COLUMNS))
-        return latest_per_pair(merged).select(*CURRENT_COLUMNS)
+            return self.spark.createDataFrame([], _TABLE_SCHEMA)
+        rows = self.spark.read.schema(_TABLE_SCHEMA).parquet(*(f"{self.root}/parts/{part}" for part in parts))
+        return latest_per_pair(rows).select(*CURRENT_COLUMNS)
 
-    def compact(self) -> None:
-        """Write the merged table as a new base and log which batches all bases cover.
+    def read(self) -> DataFrame:
+        """The current table: the latest row per (user, item) over all applied batches."""
+        return self._merged(self._live_parts())
 
-        Every base has a folder of its own, so none is overwritten while it is read,
-        and a batch that arrives late counts whatever its number.
-        """
-        deltas = self.committed("delta")
-        if not deltas:
-            return
-        number = max(self.committed("base"), default=0) + 1
-        self.read().write.mode("overwrite").parquet(f"{self.bases}/batch={number}")
-        self._commit_rows([(number, "base"), *((b, "merged") for b in deltas)])
+    def compact(self) -> None:
+        """Merge all parts into one, so that readers have less to merge."""
+        parts = self._live_parts()
+        if len(parts) > 1:
+            base = self._write(self._merged(parts))
+            self._commit([(None, None, "base", base), *((None, None, "merged", part) for part in parts)])

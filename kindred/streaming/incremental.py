@@ -1,11 +1,11 @@
 """Day-by-day upserts of valid ratings into the current-ratings table.
 
 Valid rows are grouped into batches by the calendar day of ``ingested_at``
-and applied in day order.  The table's commit log records every applied day,
-so a restarted run resumes after the last applied day and never applies a day
-twice.  Pending days are written a block at a time (one partition per day in
-one Spark job), which keeps a long backlog from turning into hundreds of
-tiny jobs while each day stays its own committed batch.
+and applied in day order.  The table's commit log records every applied day with
+a digest of its rows, so a restarted run resumes after the last applied day, and
+a day is applied again only if rows have arrived for it since.  Pending days are
+written a block at a time, which keeps a long backlog from turning into hundreds
+of tiny jobs.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ def day_of_arrival():
     return F.date_format(F.col("ingested_at"), "yyyyMMdd").cast("long")
 
 
-def pending_days(valid: DataFrame, table: LatestRatingsTable) -> list[int]:
-    """Days with valid rows that the table has not applied yet, ascending."""
-    done = set(table.committed("delta"))
-    days = [r["batch"] for r in valid.select(day_of_arrival().alias("batch")).distinct().collect()]
-    return sorted(d for d in days if d not in done)
+def pending_days(valid: DataFrame, table: LatestRatingsTable) -> dict[int, int]:
+    """Days whose rows the table has not applied as they are now, ascending, each with its digest."""
+    digest = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("event_id", "ingested_at")))
+    days = valid.groupBy(day_of_arrival().alias("batch")).agg(digest.alias("digest"))
+    done = table.log().where("kind = 'delta'").select("batch", "digest")
+    return dict(sorted(tuple(day) for day in days.join(done, ["batch", "digest"], "left_anti").collect()))
 
 
 def merge_days(
@@ -42,14 +43,15 @@ def merge_days(
 
     ``max_jobs`` stops after that many blocks, as an interrupted run would.
     """
-    valid = valid_ratings(raw).withColumn("batch", day_of_arrival())
-    todo = pending_days(valid, table)
+    valid = valid_ratings(raw)
+    pending = pending_days(valid, table)
+    todo = list(pending)
     applied = 0
     for n, start in enumerate(range(0, len(todo), days_per_job)):
         if max_jobs is not None and n >= max_jobs:
             break
         block = todo[start : start + days_per_job]
-        table.apply(valid.where(F.col("batch").isin(block)), batches=block)
+        table.apply(valid.where(day_of_arrival().isin(block)), {day: pending[day] for day in block})
         applied += len(block)
         if (n + 1) % compact_every == 0:
             table.compact()

@@ -9,6 +9,7 @@ streaming state.  Both checkpoint their progress and resume from it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +35,9 @@ def rating_stream(spark: SparkSession, source: str, glob: str | None = None,
 def _earlier_rejects(spark: SparkSession, quarantine: str, batch_id: int) -> DataFrame | None:
     try:
         q = spark.read.parquet(quarantine)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return q.where(F.col("batch_id") < batch_id).select("event_id")
 
@@ -54,8 +57,7 @@ def start_ratings_upsert(
     table = LatestRatingsTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(R.is_valid()).withColumn("batch", F.lit(batch_id).cast("long"))
-        table.apply(valid, batches=[batch_id])
+        table.apply(batch.where(R.is_valid()), {batch_id: None})
         rejects = cleaning.rejected_ratings(batch)
         earlier = _earlier_rejects(spark, quarantine, batch_id)
         if earlier is not None:

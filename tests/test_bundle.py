@@ -48,6 +48,26 @@ def test_missing_maps_or_both_models_fail(spark, bundle):
         load_bundle(spark, tempfile.mkdtemp(prefix="bundle-") + "/empty")
 
 
+def test_a_new_version_replaces_the_old_one_whole(spark, bundle):
+    path = tempfile.mkdtemp(prefix="bundle-") + "/b"
+    save_bundle(bundle, path)
+    in_use = load_bundle(spark, path)
+    items = _rows(in_use.factors.items)
+    save_bundle(Bundle(bundle.user_map, bundle.item_map, None, bundle.content, bundle.metadata), path)
+    assert load_bundle(spark, path).factors is None
+    assert _rows(in_use.factors.items) == items
+
+
+def test_a_save_that_fails_half_way_leaves_the_old_version(spark, bundle):
+    path = tempfile.mkdtemp(prefix="bundle-") + "/b"
+    save_bundle(bundle, path)
+    broken = bundle.metadata.select(F.raise_error(F.lit("made up for this test")).alias("stage"))
+    with pytest.raises(Exception, match="made up for this test"):
+        save_bundle(Bundle(bundle.user_map.limit(0), bundle.item_map, None, bundle.content, broken), path)
+    loaded = load_bundle(spark, path)
+    assert loaded.factors is not None and loaded.user_map.count() > 0
+
+
 def test_registry_without_production_models_fails(spark, data_root):
     registry_rows = Inputs(spark, f"{data_root}/sf0.001").tables.model_versions
     staged = registry_rows.withColumn("stage", F.lit("Staging"))

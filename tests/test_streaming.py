@@ -1,5 +1,6 @@
 """Streaming and incremental jobs: exactly-once results across stops and restarts."""
 
+import os
 import tempfile
 
 import pytest
@@ -117,20 +118,58 @@ def test_day_batches_resume_after_a_stop(spark, data_root):
     table = LatestRatingsTable(spark, tempfile.mkdtemp(prefix="days-"))
     first = incremental.merge_days(raw, table, days_per_job=20, max_jobs=2)
     assert first == 40
-    done = table.committed("delta")
+    done = table.committed()
     rest = incremental.merge_days(raw, table, days_per_job=20)
     assert rest > 0
     log = table.log().where(F.col("kind") == "delta")
     assert log.count() == log.select("batch").distinct().count() == len(done) + rest
     # Re-applying a committed day changes nothing.
-    again = cleaning.valid_ratings(raw).withColumn("batch", incremental.day_of_arrival()).where(
-        F.col("batch") == done[0]
-    )
-    table.apply(again)
+    again = cleaning.valid_ratings(raw).where(incremental.day_of_arrival() == done[0])
+    table.apply(again, {done[0]: None})
+    assert incremental.merge_days(raw, table) == 0
     want = curation.keep_last_rating(spark, data_dir)
     assert _rows(table.read()) == _rows(want.select(*table.read().columns))
 
 
+def _feed(spark, *rows):
+    """Made-up ratings of 5 given as (event_id, user_id, day of May)."""
+    out = spark.createDataFrame(rows, "event_id long, user_id long, day int")
+    at = F.make_timestamp_ntz(F.lit(2024), F.lit(5), F.col("day"), F.lit(12), F.lit(0), F.lit(0))
+    return out.select(
+        "event_id", "user_id", F.lit(7).cast("long").alias("item_id"), F.lit(5).cast("long").alias("rating"),
+        at.alias("timestamp"), at.alias("ingested_at"),
+    )
+
+
+def test_rows_that_arrive_later_for_an_applied_day_are_merged(spark):
+    table = LatestRatingsTable(spark, tempfile.mkdtemp(prefix="grown-"))
+    assert incremental.merge_days(_feed(spark, (1, 1, 2), (2, 2, 3)), table, days_per_job=1) == 2
+    # Days 1 and 2 are older than the compacted rows; day 2 has grown.
+    grown = _feed(spark, (1, 1, 2), (2, 2, 3), (3, 3, 2), (4, 4, 1), (5, 1, 1))
+    assert incremental.merge_days(grown, table, days_per_job=1) == 2
+    assert {r.user_id: r.event_id for r in table.read().collect()} == {1: 1, 2: 2, 3: 3, 4: 4}
+
+
+def test_a_failed_write_or_compaction_loses_nothing(spark):
+    table = LatestRatingsTable(spark, tempfile.mkdtemp(prefix="crash-"))
+    table.apply(_feed(spark, (1, 1, 1)), {0: None})
+    table.apply(_feed(spark, (2, 2, 2)), {1: None})
+    table._write(table.read())  # a compaction that stopped before its log entry
+    table.compact()
+    table.apply(_feed(spark, (2, 2, 2)), {1: None})  # a batch replayed after it was merged
+    table.compact()
+    assert sorted(r.event_id for r in table.read().collect()) == [1, 2]
+
+
+def test_an_unreadable_log_is_an_error(spark):
+    root = tempfile.mkdtemp(prefix="log-")
+    os.mkdir(f"{root}/_log")
+    with open(f"{root}/_log/part-0.parquet", "w") as fh:
+        fh.write("not a Parquet file, made up for this test")
+    with pytest.raises(Exception, match="part-0"):
+        LatestRatingsTable(spark, root).read()
+
+
 def test_ingest_rerun_replaces_output(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     out = tempfile.mkdtemp(prefix="ingest-")
