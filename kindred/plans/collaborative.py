@@ -70,14 +70,13 @@ def holdout_rmse_given_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.rmse(scored).select(F.col("n").alias("n_test"), "rmse")
 
 
-def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(n_train, n_test, rmse) of ALS fitted on older ratings, scored on the last month."""
-    inputs = Inputs(spark, data_dir)
-    train, test = cleaning.split_by_time(inputs.current, HOLDOUT_START)
+def holdout_error(current: DataFrame, start: str, **settings) -> DataFrame:
+    """(n_train, n_test, rmse) of ALS fitted with ``settings`` on ratings before ``start``, scored on the rest."""
+    train, test = cleaning.split_by_time(current, start)
     triples = train.select(
         "user_id", "item_id", F.col("rating").cast("float").alias("rating")
     )
-    model = cf.als_to_factor_model(cf.fit_als(triples, "user_id", "item_id"))
+    model = cf.als_to_factor_model(cf.fit_als(triples, "user_id", "item_id", **settings))
     scored = cf.predict(test.select("user_id", "item_id", "rating"), model)
     n_train = train.agg(F.count("*")).scalar()
     return cf.rmse(scored).select(
@@ -85,6 +84,11 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_train, n_test, rmse) of ALS fitted on older ratings, scored on the last month."""
+    return holdout_error(Inputs(spark, data_dir).current, HOLDOUT_START)
+
+
 def cf_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """(n_users, precision_at_10, recall_at_10) of the published factors on the last month."""
     inputs = Inputs(spark, data_dir)

@@ -25,6 +25,7 @@ from kindred.functions.text import DEFAULT_STOP_WORDS
 from kindred.operators import cleaning, indexing, text
 from kindred.operators import collaborative as cf
 from kindred.plans import sql_fragments as Q
+from kindred.plans.collaborative import holdout_error
 from kindred.plans.inputs import Inputs
 from kindred.sources import schemas
 from kindred.sources.bundle import Bundle, load_bundle, save_bundle
@@ -135,7 +136,11 @@ def _merged(config: dict) -> dict:
 
 
 def train_hybrid_job(spark: SparkSession, config: dict) -> Bundle:
-    """Index users and items, fit ALS on the indices and the content model; save the bundle."""
+    """Index users and items, fit ALS on the indices and the content model; save the bundle.
+
+    With ``holdout_start`` in the configuration, the metadata also tell the error
+    that a model fitted on the ratings before that time makes on the later ones.
+    """
     conf = _merged(config)
     als, cb = conf["als"], conf["content"]
     ratings = read_declared(spark, conf["ratings"], schemas.RATINGS)
@@ -169,6 +174,9 @@ def train_hybrid_job(spark: SparkSession, config: dict) -> Bundle:
         F.lit(cb["min_df"]).alias("min_df"),
         F.lit(cb["max_features"]).alias("max_features"),
     )
+    if conf.get("holdout_start"):
+        error = holdout_error(current, conf["holdout_start"], **als).withColumnRenamed("rmse", "als_rmse")
+        metadata = cut_lineage(metadata.join(error))
     bundle = Bundle(
         user_map=user_map,
         item_map=item_map,
