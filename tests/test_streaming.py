@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 import frames
 from kindred.operators import cleaning, serving
 from kindred.plans import curation, oracle
+from kindred.plans import serving as jobs
 from kindred.plans.inputs import Inputs, distinct_requests
 from kindred.plans.serving import hybrid_bundle
 from kindred.sources import schemas
 from kindred.sources.bundle import save_bundle
 from kindred.sources.tables import read_table
 from kindred.sources.upsert import LatestRatingsTable
-from kindred.streaming import incremental, ratings_stream, requests
+from kindred.streaming import health, incremental, ratings_stream, requests
 
 
 def _split(df, folder, parts, order_col):
@@ -192,3 +193,35 @@ def test_declared_schema_rejects_missing_column(spark):
     with pytest.raises(ValueError):
         curation.ingest_catalog_job(spark, f"{folder}/c", f"{folder}/out")
     assert schemas.ITEM_CATALOG.fieldNames()[0] == "item_id"
+
+
+def test_request_counts_equal_those_of_the_whole_tables(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    got = {(r.endpoint, r.hour, r.status): r.n_requests for r in health.stream_request_health(spark, data_dir).collect()}
+    tables = Inputs(spark, data_dir).tables
+    want = {}
+    for endpoint, table, checked in (
+        ("hybrid", tables.api_requests, jobs.validate_requests(spark, data_dir)),
+        ("routed", tables.routed_requests, jobs.serve_routed_requests(spark, data_dir)),
+    ):
+        status = {r.request_id: r.status for r in checked.select("request_id", "status").collect()}
+        made = {r.request_id: r.requested_at for r in table.collect()}
+        for request, at in made.items():
+            key = (endpoint, at.replace(minute=0, second=0, microsecond=0), status[request])
+            want[key] = want.get(key, 0) + 1
+    assert got == want
+
+
+def test_replayed_requests_count_once_across_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="health-")
+    rows = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "request_id long, hour int")
+    at = F.make_timestamp_ntz(F.lit(2024), F.lit(3), F.lit(31), F.col("hour"), F.lit(59), F.lit(59))
+    rows = rows.select("request_id", at.alias("requested_at"))
+    for name, ids in (("a", [1, 2]), ("b", [2, 3])):
+        rows.where(F.col("request_id").isin(ids)).write.parquet(f"{root}/in/{name}")
+        health.start_request_counts(
+            spark, f"{root}/in", rows.schema, lambda df: df.withColumn("status", F.lit("ok")),
+            f"{root}/out", f"{root}/checkpoint",
+        ).awaitTermination()
+    got = health.read_request_counts(spark, {"x": f"{root}/out"}).collect()
+    assert {(r.hour.hour, r.hour.minute): r.n_requests for r in got} == {(1, 0): 2, (2, 0): 1}
