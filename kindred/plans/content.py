@@ -105,10 +105,13 @@ def uniform_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "item_id", "score")
 
 
-def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(item_id, rank, neighbour_id, score): ten most similar corpus items, written for serving."""
+def item_neighbours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """(item_id, rank, neighbour_id, score): ten most similar corpus items, written for serving.
+
+    A table at ``output`` is replaced; without it the result goes to a new work folder.
+    """
     model = Inputs(spark, data_dir).hybrid_content
-    out = work_dir(spark, "item_neighbours")
+    out = output or work_dir(spark, "item_neighbours")
     content.item_neighbours(model, 10).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators import serving
 from kindred.operators.collaborative import FactorModel
-from kindred.plans import curation
+from kindred.plans import content, curation
 from kindred.plans import serving as jobs
 from kindred.sources.bundle import Bundle
 
@@ -34,6 +34,15 @@ def test_routed_requests_are_answered_from_saved_models(spark, data_root):
         assert all(longest[: len(ids)] == ids for ids in one)
 
 
+@pytest.mark.parametrize("job", [jobs.recommend_all_users, content.item_neighbours])
+def test_a_rerun_replaces_the_stored_lists(spark, data_root, tmp_path, job):
+    stored = f"{tmp_path}/lists"
+    spark.range(3).write.parquet(stored)
+    rows = job(spark, f"{data_root}/sf0.001", stored).count()
+    assert spark.read.parquet(stored).count() == rows > 0
+    assert "id" not in spark.read.parquet(stored).columns
+
+
 @pytest.fixture
 def factors_only(spark):
     users = spark.createDataFrame([(1, [1.0])], "user_id long, features array<float>")
