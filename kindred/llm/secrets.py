@@ -4,7 +4,7 @@ A text is searched for credentials as it stands.  Encoded parts are then
 unwrapped: percent escapes, ``\\uXXXX`` and ``\\xXX`` escapes, base64 runs and the
 gzip, zlib or bzip2 data inside them.  Every decoded layer goes back on a
 worklist and is searched and unwrapped in turn, until no new layer appears; a
-layer seen before is not entered again.  Each decoded character remembers the
+layer that was already read from the same place is not entered again.  Each decoded character remembers the
 characters of the original text it came from, so all findings are spans there.
 """
 
@@ -144,9 +144,11 @@ def _base64_layers(layer: Layer) -> list[Layer]:
             data = base64.b64decode(run + "=" * (-len(run) % 4))
         except binascii.Error:
             continue
-        compressed = False
-        while (inner := _expanded(data)) is not None:
-            data, compressed = inner, True
+        forms = {data}
+        # Compressed data can expand to itself.
+        while (inner := _expanded(data)) is not None and inner not in forms:
+            forms.add(inner)
+            data = inner
         try:
             text = data.decode()
         except UnicodeDecodeError:
@@ -154,12 +156,13 @@ def _base64_layers(layer: Layer) -> list[Layer]:
         if not text or sum(c.isprintable() or c in "\t\r\n" for c in text) < 0.9 * len(text):
             continue
         first, last = layer.source(*match.span())
-        if compressed or len(text) != len(data) or layer.starts is not None:
+        if len(forms) > 1 or len(text) != len(data) or layer.starts is not None:
             starts, ends = np.full(len(text), first), np.full(len(text), last)
         else:
             place = np.arange(len(text))
             starts, ends = first + place * 4 // 3, first + (place * 4 + 4 + 2) // 3
-        out.append(Layer(text, starts, np.minimum(ends, last)))
+            ends[-1] = last  # with the padding
+        out.append(Layer(text, starts, ends))
     return out
 
 
@@ -171,16 +174,17 @@ def find_secrets(text: str) -> tuple[list[tuple[int, str, int]], list[tuple[int,
     order = lambda span: (span[0], KINDS.index(span[1]), span[2])
     base = sorted(matches(text), key=order)
     found = set(base)
-    seen = {text}
+    seen = {(text, 0, len(text))}
     work = [Layer(text)]
     while work:
         layer = work.pop()
         inner = _base64_layers(layer)
         plain = _without_escapes(layer)
         for new in [*inner, *([plain] if plain else [])]:
-            if new.text in seen:
+            known = (new.text, *new.source(0, len(new.text)))
+            if known in seen:
                 continue
-            seen.add(new.text)
+            seen.add(known)
             work.append(new)
             for start, kind, end in matches(new.text):
                 first, last = new.source(start, end)

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kindred.llm import decontamination, repeated_passages
+from kindred.llm import decontamination, repeated_passages, secrets
 from kindred.llm.components import connected_components
 from kindred.llm.decontamination import find_benchmark_passages
 from kindred.llm.jobs import rank_file
@@ -107,6 +107,19 @@ def test_secrets_are_found_through_layers():
     assert find_secrets("password=api_key=abcdef")[0] == [(0, "assign", 23)]
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    wrapped = base64.b64encode(b'password = "hunter22x" ').decode()
+    text = f"{wrapped} and {wrapped}, %41"
+    found = find_secrets(text)[1]
+    assert len(found) == 2
+    assert found[0][2] <= len(wrapped) < len(wrapped) + 5 <= found[1][0]
+
+
+def test_data_that_expands_to_itself_ends_the_scan(monkeypatch):
+    monkeypatch.setattr(secrets, "_expanded", lambda data: data)
+    assert len(find_secrets(base64.b64encode(b"token: abcdefgh").decode())[1]) == 1
+
+
 def test_masking_keeps_other_columns_and_rows(odd):
     masked = mask_secrets(odd)
     assert masked.columns == odd.columns
