@@ -75,7 +75,8 @@ def resample(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFram
         (F.coalesce(F.min("quality"), F.lit(0)) > F.coalesce(F.max("toxic"), F.lit(0))).alias("target")
     )
     share = good.agg(F.avg(F.col("target").cast("int"))).first()[0] or 0.0
-    marked = documents.select("doc_id", "text").join(good, "doc_id", "left")
+    # Labels grow with the corpus, so they are never broadcast.
+    marked = documents.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
     raw, target = _count_buckets(marked)
     ratio = np.log((target + SMOOTHING) / (target.sum() + SMOOTHING * BUCKETS))
     ratio -= np.log((raw + SMOOTHING) / (raw.sum() + SMOOTHING * BUCKETS))
