@@ -140,3 +140,27 @@ def stream_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_popularity(spark, f"{root}/counts")
+
+
+def main(argv=None) -> None:
+    """Load rating files until stopped: ``spark-submit -m kindred.streaming.ratings_stream ...``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Keep a current-ratings table up to date.")
+    parser.add_argument("--source", required=True, help="folder that receives rating files")
+    parser.add_argument("--table", required=True, help="current-ratings table folder")
+    parser.add_argument("--rejects", required=True, help="quarantine table folder")
+    parser.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
+    parser.add_argument("--files-per-trigger", type=int, default=None)
+    parser.add_argument("--once", action="store_true", help="process what is there, then stop")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("kindred-rating-stream").getOrCreate()
+    query = start_ratings_upsert(
+        spark, args.source, args.table, args.rejects, args.checkpoint,
+        files_per_trigger=args.files_per_trigger, available_now=args.once,
+    )
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

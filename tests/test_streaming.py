@@ -13,6 +13,7 @@ from kindred.plans import curation, oracle
 from kindred.plans import serving as jobs
 from kindred.plans.inputs import Inputs, distinct_requests
 from kindred.plans.serving import hybrid_bundle
+from kindred.plans.training import train_routed_job
 from kindred.sources import schemas
 from kindred.sources.bundle import save_bundle
 from kindred.sources.tables import read_table
@@ -225,3 +226,27 @@ def test_replayed_requests_count_once_across_a_restart(spark):
         ).awaitTermination()
     got = health.read_request_counts(spark, {"x": f"{root}/out"}).collect()
     assert {(r.hour.hour, r.hour.minute): r.n_requests for r in got} == {(1, 0): 2, (2, 0): 1}
+
+
+def test_commands_load_ratings_and_answer_routed_requests(spark, tmp_path):
+    ratings = _feed(spark, (1, 1, 1), (2, 2, 2), (3, 1, 3))
+    ratings.write.parquet(f"{tmp_path}/in/a")
+    ratings_stream.main([
+        "--source", f"{tmp_path}/in", "--table", f"{tmp_path}/current", "--rejects", f"{tmp_path}/rejects",
+        "--checkpoint", f"{tmp_path}/c1", "--once",
+    ])
+    assert {r.user_id: r.event_id for r in LatestRatingsTable(spark, f"{tmp_path}/current").read().collect()} == {1: 3, 2: 2}
+    spark.createDataFrame([(7, "t", "some words", "g")], schemas.ITEM_CATALOG).write.parquet(f"{tmp_path}/catalog")
+    train_routed_job(spark, {
+        "ratings": f"{tmp_path}/in/a", "item_catalog": f"{tmp_path}/catalog", "output": f"{tmp_path}/models",
+    })
+    asked = spark.createDataFrame([(1, 1, 5, False, None), (2, 9, 5, False, None)], "a long, b long, c int, d boolean, e timestamp_ntz")
+    asked.toDF(*schemas.ROUTED_REQUESTS.fieldNames()).write.parquet(f"{tmp_path}/asked/a")
+    requests.main([
+        "--source", f"{tmp_path}/asked", "--models", f"{tmp_path}/models", "--output", f"{tmp_path}/out",
+        "--checkpoint", f"{tmp_path}/c2", "--once",
+    ])
+    got = requests.read_responses(spark, f"{tmp_path}/out").collect()
+    assert {r.request_id: (r.status, [x.item_id for x in r.recommendations]) for r in got} == {
+        1: ("ok", [7]), 2: ("unknown_user", []),
+    }
