@@ -43,7 +43,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    rows = docs.select(F.struct("*").alias("document"), "text", place.alias("place"))
+    # Written once: another scan of the same files can number their rows differently.
+    rows = cut_lineage(docs.select(F.struct("*").alias("document"), "text", place.alias("place")))
     groups = near_duplicates(rows, id_column="place")
     copies = groups.where(F.col("place.row") != F.col("component_id.row")).select(F.col("place.row").alias("row"))
     return rows.join(copies, F.col("place.row") == F.col("row"), "left_anti").select("document.*")

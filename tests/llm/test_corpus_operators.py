@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from kindred.llm import decontamination, repeated_passages, secrets
 from kindred.llm.components import connected_components
 from kindred.llm.decontamination import find_benchmark_passages
@@ -144,6 +145,23 @@ def test_near_duplicates_against_all_pairs(spark, tables, odd):
     assert simhash(b"A b") == simhash(b"a  b\n")
 
 
+def test_copies_are_dropped_when_files_are_split_anew(spark, tmp_path):
+    rnd = random.Random(4)
+    texts = [words(rnd, 60) for _ in range(40)]
+    rows = [(i, texts[i % 40]) for i in range(80)]
+    path = str(tmp_path / "documents")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id").write.parquet(path)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "1k")
+        kept = drop_near_duplicates(spark, spark.read.parquet(path), "")
+        spark.conf.set(size, "128m")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_components_of_long_chains(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = connected_components(edges.union(spark.createDataFrame([(100, 200)], "a long, b long")))
