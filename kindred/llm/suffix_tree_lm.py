@@ -2,29 +2,30 @@
 
 The model is learnt from a part of the corpus and scores every document:
 
-* all words are counted, whatever their number; the counts stay a table;
-* contexts of one to ``DEPTH`` words are candidates if they make up at least
-  ``MIN_SHARE`` of all tokens, which bounds the tree whatever the corpus size;
+* all words, and all sequences of up to ``DEPTH`` words and the next one that
+  occur ``MIN_COUNT`` times, are counted, however large the corpus;
 * a context becomes a state if what follows it diverges enough from what
   follows its next shorter suffix; its next-word probabilities are discounted
   and interpolated with those of that suffix, down to the single words;
 * a word seen in no learning text has the probability that the discount frees.
 
-A text is scored by the longest state that ends before each word.  Words common
-enough for the tree are looked up in memory; the others, few in each text, are
-joined with the table of counts.
+A text is scored by the longest state that ends before each word.  Its score is
+a sum with one summand for each of its sequences, so the tree is a table of
+(sequence, summand) that is joined with the sequences of the texts.  Sequences
+are known by 64-bit codes and dealt out by them, which spreads frequent ones like
+any others.  They travel as packed arrays, many to a row.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.arrow import slices, text_bytes
@@ -32,85 +33,63 @@ from kindred.llm.words import lower_words
 from kindred.sources.workspace import cut_lineage
 
 DEPTH = 3
-MIN_SHARE = 1e-5
+MIN_COUNT = 2
 MIN_DIVERGENCE = 0.02
 NEXT_DISCOUNT = 0.75
 #: Words that make up this part of all tokens have their counts in memory while scoring.
 COMMON_SHARE = 2e-6
+#: Tokens whose sequences are worked on together.
+BUCKET_TOKENS = 1_000_000
 _FLUSH = 1_000_000
 #: The end of a text, counted as a token; no word is empty.
 END = b""
-#: Gram codes are context number * _BASE + word number.
-_BASE = np.int64(1 << 31)
+_TURN = 13
 
 
-@dataclass
-class Level:
-    """Frequent word sequences of one length, by number: the position in ``codes`` plus one.
+class _WordCodes(dict):
+    """The 64-bit code of each word, computed when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > _FLUSH:
+            self.clear()
+        code = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest())
+        return code
 
-    ``codes`` are sorted.  ``log_next`` is the log10 probability of the last word
-    after the others, ``log_rest`` what a state leaves to its shorter suffix, and
-    ``suffix`` the number of the sequence without its first word.
-    """
 
-    codes: np.ndarray
-    counts: np.ndarray
-    suffix: np.ndarray
-    log_next: np.ndarray
-    log_rest: np.ndarray = field(default_factory=lambda: np.zeros(1))
-
-    def find(self, codes: np.ndarray) -> np.ndarray:
-        """The number of each code, 0 if it isn't there."""
-        if not len(self.codes):
-            return np.zeros(len(codes), np.int64)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return np.where(self.codes[at] == codes, at + 1, 0)
-
-
-@dataclass
-class SuffixTree:
-    """``words`` numbers the common words; the first ``frequent`` of them are in the tree."""
-
-    words: dict[bytes, int]
-    counts: np.ndarray
-    frequent: int
-    tokens: int
-    distinct: int
-    discount: float
-    levels: list[Level] = field(default_factory=list)
-
-    def numbers(self, text: bytes) -> tuple[list[bytes], np.ndarray]:
-        tokens = [*lower_words(text), END]
-        return tokens, np.fromiter(map(self.words.get, tokens, repeat(0)), np.int64, len(tokens))
-
-    def grams(self, numbers: np.ndarray) -> list[np.ndarray]:
-        """For each length, the number of the frequent sequence that ends at each token, or 0."""
-        found = [np.where(numbers <= self.frequent, numbers, 0)]
-        for level in self.levels[1:]:
-            longer = np.zeros_like(numbers)
-            both = np.flatnonzero((found[-1][:-1] > 0) & (found[0][1:] > 0))
-            longer[both + 1] = level.find(found[-1][both] * _BASE + found[0][both + 1])
-            found.append(longer)
-        return found
-
-    def log_word(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words without context, by their count in the learning texts."""
-        seen = np.maximum(counts - self.discount, 0)
-        return np.log10(np.where(counts > 0, seen, self.discount * self.distinct) / self.tokens)
-
-    def score(self, numbers: np.ndarray) -> float:
-        """log10 probability of a text but for the single-word part of words without a number."""
-        found = self.grams(numbers)
-        total = 0.0
-        waiting = np.ones(len(numbers), bool)
-        for k in range(len(self.levels) - 1, 0, -1):
-            state = np.r_[0, found[k - 1][:-1]]
-            hit = waiting & (found[k] > 0)
-            total += self.levels[k].log_next[found[k][hit]].sum()
-            waiting &= ~hit
-            total += self.levels[k - 1].log_rest[state[waiting]].sum()
-        common = numbers[waiting & (numbers > 0)]
-        return float(total + self.log_word(self.counts[common]).sum())
+def sequences(texts: list[bytes], codes: _WordCodes, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``depth`` + 1: text number, code and context's code of every sequence.
+
+    A sequence's code is its context's, turned by ``_TURN`` bits, xor its last word's.
+    """
+    tokens = [[*lower_words(text), END] for text in texts]
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    words = np.fromiter(map(codes.__getitem__, chain.from_iterable(tokens)), np.uint64, sizes.sum())
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    code, context = words, np.zeros_like(words)
+    for length in range(depth + 1):
+        at = np.flatnonzero(place >= length)
+        yield owner[at], code[at], context[at]
+        context = np.r_[np.uint64(0), code[:-1]]
+        code = (context << np.uint64(_TURN) | context >> np.uint64(64 - _TURN)) ^ words
+
+
+def _dealt(buckets: int, code: np.ndarray, other: np.ndarray, n: np.ndarray | None = None) -> pa.RecordBatch:
+    """A row of packed arrays for each bucket."""
+    bucket = (code % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else np.zeros(0, np.int64)
+    columns = [code[order], other[order]] + ([] if n is None else [n[order]])
+    packed = [
+        pa.array([c[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(c)], strict=False)], pa.binary())
+        for c in columns
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), *packed], ["bucket", "code", "other", "n"][: 1 + len(packed)])
+
+
+def _unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -138,98 +117,112 @@ def count_words(documents: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_grams(documents: DataFrame, tree: SuffixTree, at_least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of frequent sequences one word longer than the tree's longest."""
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
+def count_sequences(documents: DataFrame, buckets: int, depth: int = DEPTH) -> DataFrame:
+    """(code, context, n) of every sequence that occurs ``MIN_COUNT`` times; single words have context 0."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def summed() -> tuple[np.ndarray, np.ndarray]:
-            codes = np.concatenate([h[0] for h in held] or [np.zeros(0, np.int64)])
-            counts = np.concatenate([h[1] for h in held] or [np.zeros(0, np.int64)])
-            unique, place = np.unique(codes, return_inverse=True)
-            return unique, np.bincount(place, counts, len(unique)).astype(np.int64)
-
-        def row(pair: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in pair], ["code", "n"])
+    def summed(code: np.ndarray, context: np.ndarray, n: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        order = np.argsort(code)
+        code = code[order]
+        first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
+        total = np.diff(np.r_[first, len(code)]) if n is None else np.add.reduceat(n[order], first)
+        return code[first], context[order[first]], total
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = _WordCodes()
         for batch in batches:
             for part in slices(batch):
-                codes = []
-                for text in text_bytes(part.column("text")):
-                    found = model.grams(model.numbers(text)[1])
-                    both = np.flatnonzero((found[-1][:-1] > 0) & (found[0][1:] > 0))
-                    codes.append(found[-1][both] * _BASE + found[0][both + 1])
-                held.append(np.unique(np.concatenate(codes), return_counts=True))
-            if sum(len(h[0]) for h in held) > 2 * _FLUSH:
-                held = [summed()]
-                if len(held[0][0]) > _FLUSH:
-                    yield row(held.pop())
-        yield row(summed())
-
-    counted = documents.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(
-        F.sum("n").alias("n")
-    )
-    # At most tokens / at_least rows, which MIN_SHARE bounds.
-    rows = counted.where(F.col("n") >= at_least).toPandas().sort_values("code")
-    return rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-
-
-def _grow(tree: SuffixTree, codes: np.ndarray, counts: np.ndarray) -> None:
-    """Add sequences one word longer: test their contexts and smooth what follows them."""
-    shorter = tree.levels[-1]
-    context, word = codes // _BASE, codes % _BASE
-    if len(tree.levels) == 1:
-        suffix = word
-    else:
-        suffix = shorter.find(shorter.suffix[context] * _BASE + word)
-    total = np.r_[0, shorter.counts].astype(float)
-    share = np.maximum(counts - NEXT_DISCOUNT, 0) / total[context]
-    before = 10.0 ** shorter.log_next[suffix]
-    size = len(total)
-    left = 1 - np.bincount(context, share, size)
-    # Kullback-Leibler divergence of the known next words, and of all others together.
-    plain = counts / total[context]
-    other, other_before = (np.maximum(1 - np.bincount(context, x, size), 1e-9) for x in (plain, before))
-    divergence = np.bincount(context, plain * np.log(plain / before), size) + other * np.log(other / other_before)
-    state = (divergence >= MIN_DIVERGENCE) & (left < 1)
-    shorter.log_rest = np.where(state, np.log10(np.maximum(left, 1e-9)), 0.0)
-    follows = np.where(state[context], share + np.maximum(left, 1e-9)[context] * before, before)
-    tree.levels.append(Level(
-        codes, counts, np.r_[0, suffix], np.r_[0.0, np.log10(follows)], np.zeros(len(codes) + 1)
-    ))
+                for _, code, context in sequences(text_bytes(part.column("text")), codes, depth):
+                    if len(code):
+                        yield _dealt(buckets, *summed(code, context, None))
 
+    def count(table: pa.Table) -> pa.Table:
+        code, context, n = summed(
+            _unpacked(table, "code", np.uint64), _unpacked(table, "other", np.uint64), _unpacked(table, "n", np.int64)
+        )
+        often = n >= MIN_COUNT
+        return pa.table({"code": code[often].view(np.int64), "context": context[often].view(np.int64), "n": n[often]})
 
-def learn(documents: DataFrame, words: DataFrame, depth: int = DEPTH) -> SuffixTree:
-    """The suffix tree of ``documents``, whose word counts are ``words``."""
-    stats = words.agg(
-        F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-    tokens, distinct, once, twice = (x or 0 for x in stats)
-    at_least = max(2, int(np.ceil(MIN_SHARE * tokens)))
-    # At most 1 / COMMON_SHARE rows.
-    common = words.where(F.col("n") >= COMMON_SHARE * tokens).collect()
-    top = sorted(common, key=lambda r: (-r["n"], r["word"]))
-    counts = np.array([0, *(r["n"] for r in top)], np.int64)
-    tree = SuffixTree(
-        words={bytes(r["word"]): i for i, r in enumerate(top, 1)},
-        counts=counts,
-        frequent=int((counts >= at_least).sum()),
-        tokens=max(tokens, 1),
-        distinct=max(distinct, 1),
-        discount=min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5,
+    packed = documents.select("text").mapInArrow(deal, "bucket int, code binary, other binary, n binary")
+    return packed.groupBy("bucket").applyInArrow(count, "code long, context long, n long")
+
+
+def _turned(code: Column) -> Column:
+    return F.shiftleft(code, _TURN).bitwiseOR(F.shiftrightunsigned(code, 64 - _TURN))
+
+
+def learn(counted: DataFrame, tokens: int, discount: float, depth: int = DEPTH) -> DataFrame:
+    """The suffix tree as (code, value): what each sequence adds to the log10 probability of a text.
+
+    A text's score by single words plus the values of all its sequences is its
+    score by the tree: a context adds what its state leaves to the shorter suffix,
+    and a known next word takes that back and adds its gain over the shorter suffix.
+    """
+    level = counted.where("context = 0").select(
+        "code", "n", F.lit(0).cast("long").alias("suffix"), ((F.col("n") - discount) / max(tokens, 1)).alias("p")
     )
-    frequent = np.arange(1, tree.frequent + 1)
-    log_word = tree.log_word(counts[: tree.frequent + 1])
-    tree.levels.append(Level(frequent, counts[frequent], np.r_[0, frequent], log_word, np.zeros(len(frequent) + 1)))
+    values = []
     for _ in range(depth):
-        codes, found = _count_grams(documents, tree, at_least)
-        if not len(codes):
-            break
-        _grow(tree, codes, found)
-    return tree
+        contexts = level.select(F.col("code").alias("context"), F.col("n").alias("total"), F.col("suffix").alias("rest"))
+        shorter = level.select(F.col("code").alias("suffix"), F.col("p").alias("before"))
+        longer = cut_lineage(
+            counted.where("context <> 0").join(contexts, "context")
+            .withColumn("suffix", F.col("code").bitwiseXOR(_turned(F.col("context").bitwiseXOR(F.col("rest")))))
+            .join(shorter, "suffix")
+            .select("code", "context", "n", "total", "suffix", "before")
+        )
+        plain = F.col("n") / F.col("total")
+        # Kullback-Leibler divergence of the known next words, and of all others together.
+        other, other_before = (F.greatest(1 - F.sum(x), F.lit(1e-9)) for x in (plain, F.col("before")))
+        states = longer.groupBy("context").agg(
+            (1 - F.sum((F.col("n") - NEXT_DISCOUNT) / F.col("total"))).alias("left"),
+            (F.sum(plain * F.log(plain / F.col("before"))) + other * F.log(other / other_before)).alias("divergence"),
+        ).where((F.col("divergence") >= MIN_DIVERGENCE) & (F.col("left") < 1)).select(
+            "context", F.greatest("left", F.lit(1e-9)).alias("left")
+        )
+        states = cut_lineage(states)
+        follows = (F.col("n") - NEXT_DISCOUNT) / F.col("total") + F.col("left") * F.col("before")
+        level = cut_lineage(
+            longer.join(states, "context", "left")
+            .select("code", "n", "suffix", "before", "left", F.coalesce(follows, "before").alias("p"))
+        )
+        values += [
+            states.select(F.col("context").alias("code"), F.log10("left").alias("value")),
+            level.where("left IS NOT NULL").select("code", F.log10(F.col("p") / F.col("left") / F.col("before")).alias("value")),
+        ]
+    tree = values[0]
+    for more in values[1:]:
+        tree = tree.union(more)
+    return tree.groupBy("code").agg(F.sum("value").alias("value"))
+
+
+def _sequence_scores(documents: DataFrame, tree: DataFrame, buckets: int, depth: int = DEPTH) -> DataFrame:
+    """(row, score): for each text the values of its sequences, in several parts."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = _WordCodes()
+        for batch in batches:
+            for part in slices(batch):
+                rows = part.column("row").to_numpy()
+                for owner, code, _ in sequences(text_bytes(part.column("text")), codes, depth):
+                    yield _dealt(buckets, code, rows[owner])
+
+    def look_up(texts: pa.Table, values: pa.Table) -> pa.Table:
+        known = values.column("code").to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        known, value = known[order], values.column("value").to_numpy()[order]
+        code, row = _unpacked(texts, "code", np.uint64), _unpacked(texts, "other", np.int64)
+        if not len(known) or not len(code):
+            return pa.table({"row": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        at = np.minimum(np.searchsorted(known, code), len(known) - 1)
+        hit = known[at] == code
+        rows, place = np.unique(row[hit], return_inverse=True)
+        return pa.table({"row": rows, "score": np.bincount(place, value[at[hit]], len(rows))})
+
+    packed = documents.select("row", "text").mapInArrow(deal, "bucket int, code binary, other binary")
+    # The remainder of the code as an unsigned number.
+    half = F.pmod(F.shiftrightunsigned("code", 1), F.lit(buckets)) * 2 + F.col("code").bitwiseAND(F.lit(1))
+    dealt = tree.withColumn("bucket", F.pmod(half, F.lit(buckets)).cast("int"))
+    return packed.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(look_up, "row long, score double")
 
 
 def score_documents(documents: DataFrame, learning: DataFrame) -> DataFrame:
@@ -243,42 +236,51 @@ def score_documents(documents: DataFrame, learning: DataFrame) -> DataFrame:
     certain to be so: both scores are 0.
     """
     words = cut_lineage(count_words(learning))
-    tree = learn(learning, words)
-    total = words.agg(F.sum("n"), F.count("n")).first()
-    tokens, distinct = total[0] or 0, total[1]
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
+    stats = words.agg(
+        F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    ).first()
+    tokens, distinct, once, twice = (x or 0 for x in stats)
+    discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+    # At most 1 / COMMON_SHARE rows.
+    common = {bytes(r["word"]): r["n"] for r in words.where(F.col("n") >= COMMON_SHARE * tokens).collect()}
+    shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        log_base = np.log10((model.counts + 1) / (tokens + distinct + 1))
+        known = shared.value
         rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type]
         for batch in batches:
             for part in slices(batch):
                 rows = []
                 for text in text_bytes(part.column("text")):
-                    names, numbers = model.numbers(text)
-                    common = numbers[numbers > 0]
-                    rare = Counter(names[i] for i in np.flatnonzero(numbers == 0))
+                    names = [*lower_words(text), END]
+                    counts = np.array([known.get(w, 0) for w in names])
+                    rare = Counter(names[i] for i in np.flatnonzero(counts == 0))
+                    counts = counts[counts > 0]
                     rows.append((
-                        len(names), len(common), float(log_base[common].sum()), model.score(numbers),
+                        len(names), len(counts), float(np.log10((counts + 1) / (tokens + distinct + 1)).sum()),
+                        float(np.log10((counts - discount) / max(tokens, 1)).sum()),
                         [{"word": w, "times": n} for w, n in rare.items()],
                     ))
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()),
+                    [part.column("row"), part.column("doc_id"),
                      *(pa.array(list(c), t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True))],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
                 )
 
-    parts = cut_lineage(
-        documents.select("doc_id", "text")
-        .mapInArrow(run, "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-                         "rare array<struct<word: binary, times: long>>")
-        .withColumn("row", F.monotonically_increasing_id())
+    numbered = cut_lineage(
+        documents.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.monotonically_increasing_id())
     )
+    parts = cut_lineage(numbered.select("row", "doc_id", "text").mapInArrow(
+        run, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
+        "rare array<struct<word: binary, times: long>>",
+    ))
+    counted = cut_lineage(count_sequences(learning, tokens // BUCKET_TOKENS + 1))
+    buckets = (parts.agg(F.sum("n_tokens")).first()[0] or 0) // BUCKET_TOKENS + 1
+    by_tree = _sequence_scores(numbered, learn(counted, tokens, discount), buckets)
     count = F.coalesce("n", F.lit(0))
     log_word = F.log10(
-        F.when(count > 0, count - tree.discount).otherwise(tree.discount * tree.distinct) / tree.tokens
+        F.when(count > 0, count - discount).otherwise(discount * max(distinct, 1)) / max(tokens, 1)
     )
     looked_up = (
         parts.select("row", F.inline("rare"))
@@ -292,9 +294,11 @@ def score_documents(documents: DataFrame, learning: DataFrame) -> DataFrame:
             (F.col("times") * (log_word if tokens else F.lit(0.0))).alias("score"),
         )
     )
+    nothing = [F.lit(None).cast("long").alias("doc_id"), *(F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known"))]
+    by_tree = by_tree.select("row", *nothing, F.lit(0.0).alias("base_score"), "score")
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
     return (
-        parts.drop("rare").select(looked_up.columns).union(looked_up)
+        parts.drop("rare").select(looked_up.columns).union(looked_up).union(by_tree)
         .groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums)
         .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )

@@ -283,6 +283,16 @@ def test_language_model_beats_single_words_on_unseen_texts(tables, odd):
     assert tuple(empty) == (0, 0.0, 0.0)
 
 
+def test_language_model_keeps_rare_sequences_of_a_large_corpus(spark):
+    rnd = random.Random(7)
+    rows = [(i, " ".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=5_000))) for i in range(200)]
+    rows += [(200 + i, "alder birch cedar") for i in range(6)]
+    learning = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    texts = spark.createDataFrame([(1, "alder birch cedar"), (2, "cedar birch alder")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_documents(texts, learning).collect()}
+    assert score[1] > score[2] + 5
+
+
 def test_resampling_prefers_good_documents(tables, odd):
     drawn = resample(tables["documents"], tables["labels"])
     rate = tables["labels"].join(drawn.select("doc_id", F.lit(1).alias("drawn")), "doc_id", "left").groupBy(
