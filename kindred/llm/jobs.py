@@ -6,12 +6,16 @@ result per row, with digests in place of long texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.decontamination import find_benchmark_passages
+from kindred.llm.exact_copies import find_exact_copies
+from kindred.llm.fill_in_middle import rearranged_digests
+from kindred.llm.hot_groups import with_group_values
 from kindred.llm.main_text import extract_main_text
 from kindred.llm.packing import pack_documents
 from kindred.llm.quality_rules import fit_quality_model, judge_quality
@@ -20,6 +24,8 @@ from kindred.llm.resampling import resample
 from kindred.llm.secrets import scan_secrets
 from kindred.llm.simhash import near_duplicates
 from kindred.llm.suffix_tree_lm import score_documents
+from kindred.llm.vector_codes import compress_vectors
+from kindred.sources.workspace import cut_lineage
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -112,3 +118,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's code, its error, the error of all vectors with its label, and a digest of the codebooks."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = compress_vectors(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))))
+    rows = cut_lineage(coded.select("row.vec_id", "row.label", code.alias("code"), "error"))
+    labels = cut_lineage(rows.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")))
+    found = with_group_values(rows, labels, "label", "n")
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all documents with its text."""
+    return find_exact_copies(_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged, and digests of the result and of the text restored from it."""
+    return rearranged_digests(_table(spark, data_dir, "documents"))
