@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 from kindred.functions.text import DEFAULT_STOP_WORDS
 from kindred.operators import cleaning, indexing, text
 from kindred.operators import collaborative as cf
+from kindred.operators.registry import SERVING_STAGE
 from kindred.plans import sql_fragments as Q
 from kindred.plans.collaborative import holdout_error
 from kindred.plans.inputs import Inputs
 from kindred.sources import schemas
-from kindred.sources.bundle import Bundle, load_bundle, save_bundle
+from kindred.sources.bundle import (
+    CONTENT_TABLES, FACTOR_TABLES, Bundle, content_tables, factor_tables, load_bundle, save_bundle, stored_content,
+    stored_factors,
+)
+from kindred.sources.model_store import ModelStore
 from kindred.sources.tables import read_declared, table_path
 from kindred.sources.workspace import cut_lineage, work_dir
 
@@ -79,14 +84,18 @@ def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.als_factor_rows(model, "id", "bigint")
 
 
-def als_sweeps_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(side, id, features): five exact ALS sweeps started from the published item factors."""
-    inputs = Inputs(spark, data_dir)
+def refreshed_factors(inputs: Inputs) -> cf.FactorModel:
+    """The published factors after five exact ALS sweeps over the current ratings."""
     items = inputs.tables.item_factors
     used = inputs.current.join(items.select("item_id"), "item_id", "left_semi").select(
         "user_id", "item_id", "rating"
     )
-    model = cf.alternating_sweeps(used, items, sweeps=5)
+    return cf.alternating_sweeps(used, items, sweeps=5)
+
+
+def als_sweeps_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(side, id, features): five exact ALS sweeps started from the published item factors."""
+    model = refreshed_factors(Inputs(spark, data_dir))
     return model.users.select(
         F.lit("user").alias("side"), F.col("user_id").alias("id"), "features"
     ).unionByName(
@@ -116,6 +125,9 @@ def als_routed_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.top_k_for(reqs, model, "request_id")
 
 
+#: The name under which routed training lists its two models as one version.
+ROUTED_MODELS = "routed"
+
 DEFAULT_CONFIG = {
     "als": {"rank": 10, "max_iter": 10, "reg_param": 0.1, "seed": 42},
     "content": {"min_df": 5, "max_features": 10_000},
@@ -202,33 +214,41 @@ def train_hybrid_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_bundle(spark, out).factors.users.select("user_id", "user_index", "features")
 
 
-def train_routed_job(spark: SparkSession, config: dict) -> None:
-    """Fit ALS on raw ids and the title-plus-description content model; save both."""
+def write_routed_factors(store: ModelStore, current: DataFrame, als: dict) -> str:
+    """First step of routed training: fit ALS on raw ids and write its factors to a new folder."""
+    triples = raw_id_triples(current)
+    model = cf.als_to_factor_model(cf.fit_als(triples, "user_id", "item_id", **als))
+    return store.write(factor_tables(model))
+
+
+def release_routed_models(store: ModelStore, folder: str, catalog: DataFrame, als: dict, cb: dict) -> int:
+    """Second step: fit and write the content model beside the factors and list both as one serving version."""
+    content = text.fit_routed_content(catalog, cb["min_df"], cb["max_features"], materialize=True)
+    store.write(content_tables(content), folder)
+    parameters = {n: als[n] for n in ("rank", "max_iter", "reg_param")} | {n: cb[n] for n in ("min_df", "max_features")}
+    tables = FACTOR_TABLES + CONTENT_TABLES
+    models = [{"kind": "routed", "model_name": ROUTED_MODELS, "tables": tables, **parameters}]
+    return store.release(folder, models, SERVING_STAGE)[ROUTED_MODELS]
+
+
+def train_routed_job(spark: SparkSession, config: dict) -> int:
+    """Fit ALS on raw ids and the title-plus-description content model.
+
+    Both are saved under ``output`` as one version with its parameters, which then
+    serves.  Returns its number.  A run that stops before its end changes nothing.
+    """
     conf = _merged(config)
-    als, cb = conf["als"], conf["content"]
-    ratings = read_declared(spark, conf["ratings"], schemas.RATINGS)
+    store = ModelStore(spark, conf["output"])
+    current = cleaning.current_ratings(read_declared(spark, conf["ratings"], schemas.RATINGS))
     catalog = read_declared(spark, conf["item_catalog"], schemas.ITEM_CATALOG)
-    current = cleaning.current_ratings(ratings)
-    model = cf.fit_als(
-        raw_id_triples(current), "user_id", "item_id", rank=als["rank"],
-        max_iter=als["max_iter"], reg_param=als["reg_param"], seed=als["seed"],
-    )
-    out = conf["output"]
-    model.write().overwrite().save(f"{out}/als")
-    content = text.fit_routed_content(catalog, cb["min_df"], cb["max_features"], materialize=True)
-    content.vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary")
-    content.vectors.write.mode("overwrite").parquet(f"{out}/item_vectors")
-    content.items.write.mode("overwrite").parquet(f"{out}/content_items")
+    folder = write_routed_factors(store, current, conf["als"])
+    return release_routed_models(store, folder, catalog, conf["als"], conf["content"])
 
 
 def load_routed_models(spark: SparkSession, path: str) -> tuple[cf.FactorModel, text.ContentModel]:
-    """The factor model and the content model that :func:`train_routed_job` saved under ``path``."""
-    content = text.ContentModel(
-        items=spark.read.parquet(f"{path}/content_items"),
-        vocabulary=spark.read.parquet(f"{path}/vocabulary"),
-        vectors=spark.read.parquet(f"{path}/item_vectors"),
-    )
-    return cf.als_to_factor_model(ALSModel.load(f"{path}/als")), content
+    """The factor model and the content model of the version under ``path`` that serves."""
+    tables = ModelStore(spark, path).load(ROUTED_MODELS).tables
+    return stored_factors(tables), stored_content(tables)
 
 
 def train_routed_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +262,7 @@ def train_routed_models(spark: SparkSession, data_dir: str) -> DataFrame:
             "output": out,
         },
     )
-    return spark.read.parquet(f"{out}/item_vectors")
+    return load_routed_models(spark, out)[1].vectors
 
 
 # DuckDB statements of what these jobs return, over views named after the input tables.
