@@ -15,16 +15,10 @@ Rows that must not be recommended (a request's own history, a user's rated
 items) travel with the query side but only to the one cell that holds the
 excluded candidate, so exclusion costs one row per excluded pair.
 
-Two vector layouts are supported:
-
-* dense: ``vec`` arrays (latent factors); products are summed position by
-  position, left to right, so results do not depend on a BLAS kernel;
-* sparse: ``(term_index, weight)`` rows (TF-IDF), packed by :func:`pack_sparse`
-  into one row of parallel arrays per vector before the shuffle, so a profile
-  with thousands of terms travels as one row.  Each cell densifies its
-  queries over the terms its candidates use and multiplies only the
-  candidates' non-zero entries, so candidate blocks can be large and dense
-  profiles are copied to few cells.
+Vectors are dense ``vec`` arrays (latent factors); products are summed position by
+position, left to right, so results do not depend on a BLAS kernel.  Sparse vectors
+(TF-IDF), given as ``(term_index, weight)`` rows, are ranked by
+:mod:`kindred.operators.sparse`.
 """
 
 from __future__ import annotations
@@ -38,6 +32,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kindred.operators import sparse
+from kindred.operators.sparse import ROUND_PLACES, half_up
+
 _LEFT_SCHEMA = T.StructType(
     [
         T.StructField("lb", T.IntegerType()),
@@ -45,8 +42,6 @@ _LEFT_SCHEMA = T.StructType(
         T.StructField("kind", T.ByteType()),
         T.StructField("lkey", T.LongType()),
         T.StructField("k", T.IntegerType()),
-        T.StructField("terms", T.ArrayType(T.IntegerType())),
-        T.StructField("weights", T.ArrayType(T.DoubleType())),
         T.StructField("vec", T.ArrayType(T.DoubleType())),
         T.StructField("xkey", T.LongType()),
     ]
@@ -59,15 +54,10 @@ _RIGHT_SCHEMA = T.StructType(
         T.StructField("kind", T.ByteType()),
         T.StructField("rkey", T.LongType()),
         T.StructField("okey", T.LongType()),
-        T.StructField("terms", T.ArrayType(T.IntegerType())),
-        T.StructField("weights", T.ArrayType(T.DoubleType())),
         T.StructField("vec", T.ArrayType(T.DoubleType())),
     ]
 )
 
-#: Rankings compare scores rounded to this many decimal places.
-ROUND_PLACES = 6
-
 PAIR_SCHEMA = T.StructType(
     [
         T.StructField("lkey", T.LongType()),
@@ -114,23 +104,6 @@ def _fanout(n: int):
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
-def pack_sparse(rows: DataFrame, key: str) -> DataFrame:
-    """(key, terms, weights): one row per vector, entries sorted by term.
-
-    A vector has at most one entry per vocabulary term, so each group is
-    bounded by the vocabulary size.
-    """
-    packed = rows.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("term").cast("int").alias("t"),
-                                             F.col("weight").cast("double").alias("w")))).alias("_e")
-    )
-    return packed.select(
-        key,
-        F.transform("_e", lambda e: e["t"]).alias("terms"),
-        F.transform("_e", lambda e: e["w"]).alias("weights"),
-    )
-
-
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     present = set(df.columns)
@@ -142,18 +115,14 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def _left_rows(q: Queries, nl: int, nr: int, dense: bool) -> DataFrame:
+def _left_rows(q: Queries, nl: int, nr: int) -> DataFrame:
     keys = q.keys.select(
         _block("lkey", nl).alias("lb"), _fanout(nr).alias("rb"),
         F.lit(PRESENCE).cast("byte").alias("kind"), "lkey", "k",
     )
-    if dense:
-        vec_cols, source = ["vec"], q.vectors
-    else:
-        vec_cols, source = ["terms", "weights"], pack_sparse(q.vectors, "lkey")
-    vecs = source.select(
+    vecs = q.vectors.select(
         _block("lkey", nl).alias("lb"), _fanout(nr).alias("rb"),
-        F.lit(VECTOR).cast("byte").alias("kind"), "lkey", *vec_cols,
+        F.lit(VECTOR).cast("byte").alias("kind"), "lkey", "vec",
     )
     rows = _typed(keys, _LEFT_SCHEMA).unionByName(_typed(vecs, _LEFT_SCHEMA))
     if q.excluded is not None:
@@ -166,18 +135,14 @@ def _left_rows(q: Queries, nl: int, nr: int, dense: bool) -> DataFrame:
     return rows
 
 
-def _right_rows(c: Candidates, nl: int, nr: int, dense: bool) -> DataFrame:
+def _right_rows(c: Candidates, nl: int, nr: int) -> DataFrame:
     keys = c.keys.select(
         _fanout(nl).alias("lb"), _block("rkey", nr).alias("rb"),
         F.lit(PRESENCE).cast("byte").alias("kind"), "rkey", "okey",
     )
-    if dense:
-        vec_cols, source = ["vec"], c.vectors
-    else:
-        vec_cols, source = ["terms", "weights"], pack_sparse(c.vectors, "rkey")
-    vecs = source.select(
+    vecs = c.vectors.select(
         _fanout(nl).alias("lb"), _block("rkey", nr).alias("rb"),
-        F.lit(VECTOR).cast("byte").alias("kind"), "rkey", *vec_cols,
+        F.lit(VECTOR).cast("byte").alias("kind"), "rkey", "vec",
     )
     return _typed(keys, _RIGHT_SCHEMA).unionByName(_typed(vecs, _RIGHT_SCHEMA))
 
@@ -207,42 +172,6 @@ def _dense_matrix(keys: np.ndarray, vec_rows: pd.DataFrame, key_col: str) -> np.
     return out
 
 
-def _unpack(rows: pd.DataFrame, keys: np.ndarray, key_col: str):
-    """Flatten packed (terms, weights) rows into parallel arrays plus row positions."""
-    if rows.empty:
-        empty = np.array([], dtype=np.int64)
-        return empty, np.array([], dtype=np.float64), empty
-    pos = pd.Index(keys).get_indexer(rows[key_col].to_numpy())
-    keep = pos >= 0
-    terms = [np.asarray(t, dtype=np.int64) for t in rows["terms"].to_numpy()[keep]]
-    weights = [np.asarray(w, dtype=np.float64) for w in rows["weights"].to_numpy()[keep]]
-    lengths = np.array([len(t) for t in terms], dtype=np.int64)
-    if lengths.sum() == 0:
-        empty = np.array([], dtype=np.int64)
-        return empty, np.array([], dtype=np.float64), empty
-    return np.concatenate(terms), np.concatenate(weights), np.repeat(pos[keep], lengths)
-
-
-def _dense_times_sparse(dense: np.ndarray, rows: np.ndarray, cols: np.ndarray,
-                        weights: np.ndarray, n_rows: int, chunk_rows: int = 1024) -> np.ndarray:
-    """dense @ S.T for a sparse S given as (row, col, weight) entries with n_rows rows.
-
-    S is densified ``chunk_rows`` rows at a time and multiplied with BLAS, so
-    memory stays bounded however many candidates a cell holds.
-    """
-    out = np.zeros((dense.shape[0], n_rows))
-    if len(rows) == 0 or dense.shape[0] == 0:
-        return out
-    width = dense.shape[1]
-    for first in range(0, n_rows, chunk_rows):
-        last = min(first + chunk_rows, n_rows)
-        pick = (rows >= first) & (rows < last)
-        block = np.zeros((last - first, width))
-        block[rows[pick] - first, cols[pick]] = weights[pick]
-        out[:, first:last] = dense @ block.T
-    return out
-
-
 def _sequential_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """left @ right.T with each entry summed position by position, left to right."""
     out = np.zeros((left.shape[0], right.shape[0]))
@@ -251,8 +180,7 @@ def _sequential_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return out
 
 
-def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool,
-               all_positive: bool) -> pd.DataFrame:
+def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, cosine: bool) -> pd.DataFrame:
     """Score one (query block, candidate block) cell and keep its best rows."""
     lkeys_df = lpdf[lpdf["kind"] == PRESENCE]
     rkeys_df = rpdf[rpdf["kind"] == PRESENCE]
@@ -268,27 +196,11 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
 
     rvec = rpdf[rpdf["kind"] == VECTOR]
     lvec = lpdf[lpdf["kind"] == VECTOR]
-    if dense:
-        rmat = _dense_matrix(rkeys, rvec, "rkey")
-        lmat = _dense_matrix(lkeys, lvec, "lkey")
-        scores = _sequential_products(lmat, rmat)
-        lnorm = np.sqrt((lmat * lmat).sum(axis=1))
-        rnorm = np.sqrt((rmat * rmat).sum(axis=1))
-    else:
-        rterms, rweights, rrows = _unpack(rvec, rkeys, "rkey")
-        vocab = np.unique(rterms)
-        tindex = pd.Index(vocab)
-        rcols = tindex.get_indexer(rterms)
-        rnorm = np.sqrt(np.bincount(rrows, weights=rweights * rweights, minlength=len(rkeys)))
-        lterms, lweights, lrows = _unpack(lvec, lkeys, "lkey")
-        lnorm = np.sqrt(np.bincount(lrows, weights=lweights * lweights, minlength=len(lkeys)))
-        lmat = np.zeros((len(lkeys), max(len(vocab), 1)))
-        cols = tindex.get_indexer(lterms)
-        ok = cols >= 0
-        lmat[lrows[ok], cols[ok]] = lweights[ok]
-        scores = _dense_times_sparse(lmat, rrows, rcols, rweights, len(rkeys))
+    rmat = _dense_matrix(rkeys, rvec, "rkey")
+    lmat = _dense_matrix(lkeys, lvec, "lkey")
+    scores = _sequential_products(lmat, rmat)
     if cosine:
-        denom = np.multiply.outer(lnorm, rnorm)
+        denom = np.multiply.outer(np.sqrt((lmat * lmat).sum(axis=1)), np.sqrt((rmat * rmat).sum(axis=1)))
         with np.errstate(divide="ignore", invalid="ignore"):
             scores = np.where(denom > 0, scores / np.where(denom > 0, denom, 1.0), 0.0)
 
@@ -300,20 +212,15 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
         ok = (er >= 0) & (ec >= 0)
         valid[er[ok], ec[ok]] = False
 
-    if all_positive:
-        keep = valid & (scores > 0)
-        r, c = np.nonzero(keep)
-        j = np.zeros(len(r), dtype=np.int64)
-    else:
-        kmax = int(min(kvals.max(initial=0), scores.shape[1]))
-        if kmax <= 0:
-            return _empty()
-        ranked = np.where(valid, _half_up(scores.astype(np.float64)), -np.inf)
-        order = np.argsort(-ranked, axis=1, kind="stable")[:, :kmax]
-        taken = np.take_along_axis(valid, order, axis=1)
-        within = np.arange(kmax)[None, :] < kvals[:, None]
-        r, j = np.nonzero(taken & within)
-        c = order[r, j]
+    kmax = int(min(kvals.max(initial=0), scores.shape[1]))
+    if kmax <= 0:
+        return _empty()
+    ranked = np.where(valid, half_up(scores.astype(np.float64)), -np.inf)
+    order = np.argsort(-ranked, axis=1, kind="stable")[:, :kmax]
+    taken = np.take_along_axis(valid, order, axis=1)
+    within = np.arange(kmax)[None, :] < kvals[:, None]
+    r, j = np.nonzero(taken & within)
+    c = order[r, j]
     return pd.DataFrame(
         {
             "lkey": lkeys[r].astype(np.int64),
@@ -326,49 +233,10 @@ def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, dense: bool, cosine: bool
     )
 
 
-def _half_up(scores: np.ndarray) -> np.ndarray:
-    """Scores in units of the last ranked decimal place, halves away from zero."""
-    return np.sign(scores) * np.floor(np.abs(scores) * 10.0**ROUND_PLACES + 0.5)
-
-
 def _n_blocks(df: DataFrame, rows_per_block: int) -> int:
     return max(1, math.ceil(df.count() / rows_per_block))
 
 
-def _block_counts(queries: Queries, candidates: Candidates, dense: bool,
-                  query_rows_per_block: int | None,
-                  candidate_rows_per_block: int | None) -> tuple[int, int]:
-    # Sparse queries are densified per cell, sparse candidates stay compressed:
-    # small query blocks and large candidate blocks keep both replications low.
-    if query_rows_per_block is None:
-        query_rows_per_block = 2048 if dense else 256
-    if candidate_rows_per_block is None:
-        candidate_rows_per_block = 4096 if dense else 8192
-    return (
-        _n_blocks(queries.keys, query_rows_per_block),
-        _n_blocks(candidates.keys, candidate_rows_per_block),
-    )
-
-
-def _cells(queries: Queries, candidates: Candidates, nl: int, nr: int, *, dense: bool,
-           cosine: bool, all_positive: bool) -> DataFrame:
-    left = _left_rows(queries, nl, nr, dense)
-    right = _right_rows(candidates, nl, nr, dense)
-
-    def cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        return score_cell(lpdf, rpdf, dense, cosine, all_positive)
-
-    # Cells are CPU-bound but small in bytes, so size-based coalescing would
-    # pack them into a few tasks; an explicit partition count keeps them spread.
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(nl * nr, 4 * cores))
-    return (
-        left.repartition(parts, "lb", "rb").groupBy("lb", "rb")
-        .cogroup(right.repartition(parts, "lb", "rb").groupBy("lb", "rb"))
-        .applyInPandas(cell, PAIR_SCHEMA)
-    )
-
-
 def score_blocks(
     queries: Queries,
     candidates: Candidates,
@@ -381,12 +249,26 @@ def score_blocks(
 ) -> DataFrame:
     """Per-cell results (lkey, rkey, okey, score, k, rank): each query's best ``k`` per cell.
 
-    With ``all_positive`` every pair with a positive score is returned instead.
+    With ``all_positive``, for sparse vectors only, every pair with a positive
+    score is returned instead.
     """
-    nl, nr = _block_counts(queries, candidates, dense, query_rows_per_block,
-                           candidate_rows_per_block)
-    return _cells(queries, candidates, nl, nr, dense=dense, cosine=cosine,
-                  all_positive=all_positive)
+    if not dense:
+        return sparse.score_pairs(
+            queries.keys, queries.vectors, queries.excluded, candidates.keys, candidates.vectors,
+            cosine=cosine, all_positive=all_positive,
+            query_rows=query_rows_per_block, item_rows=candidate_rows_per_block,
+        )
+    nl = _n_blocks(queries.keys, query_rows_per_block or 2048)
+    nr = _n_blocks(candidates.keys, candidate_rows_per_block or 4096)
+    left, right = _left_rows(queries, nl, nr), _right_rows(candidates, nl, nr)
+    # Cells are CPU-bound but small in bytes, so size-based coalescing would
+    # pack them into a few tasks; an explicit partition count keeps them spread.
+    parts = min(nl * nr, sparse.MOST_TASKS)
+    return (
+        left.repartition(parts, "lb", "rb").groupBy("lb", "rb")
+        .cogroup(right.repartition(parts, "lb", "rb").groupBy("lb", "rb"))
+        .applyInPandas(lambda lpdf, rpdf: score_cell(lpdf, rpdf, cosine), PAIR_SCHEMA)
+    )
 
 
 def top_k(
@@ -403,9 +285,10 @@ def top_k(
     Order: score rounded half up to ``ROUND_PLACES`` descending, then okey ascending.
     One window per query merges the cells' lists, which are cut by the same rule.
     """
-    nl, nr = _block_counts(queries, candidates, dense, query_rows_per_block,
-                           candidate_rows_per_block)
-    cells = _cells(queries, candidates, nl, nr, dense=dense, cosine=cosine, all_positive=False)
+    cells = score_blocks(
+        queries, candidates, dense=dense, cosine=cosine,
+        query_rows_per_block=query_rows_per_block, candidate_rows_per_block=candidate_rows_per_block,
+    )
     rounded = F.signum("score") * F.floor(F.abs("score") * F.lit(10.0**ROUND_PLACES) + 0.5)
     order = Window.partitionBy("lkey").orderBy(rounded.desc(), F.col("okey").asc())
     return (

@@ -15,6 +15,7 @@ from kindred.functions.vectors import rounded
 from kindred.operators import blocks
 from kindred.operators.text import ContentModel
 from kindred.operators.skew import salted_join
+from kindred.sources.workspace import cut_lineage
 
 
 def resolve_histories(requests: DataFrame, items: DataFrame) -> DataFrame:
@@ -44,11 +45,14 @@ def mean_profiles(resolved: DataFrame, vectors: DataFrame, key: str = "request_i
     """
     counts = history_counts(resolved, key)
     n_usable = counts.groupBy(key).agg(F.sum("n").alias("_n_usable"))
-    sums = (
-        salted_join(counts, vectors.select("item_id", "term", "weight"), "item_id", key)
-        .groupBy(key, "term")
-        .agg(F.sum(F.col("weight") * F.col("n")).alias("_sum"))
+    # Vectors travel whole to the histories, so that the many (key, term) rows need no shuffle.
+    packed = vectors.groupBy("item_id").agg(F.collect_list(F.struct("term", "weight")).alias("_entries"))
+    entries = (
+        salted_join(counts, packed, "item_id", key)
+        .repartition(key)
+        .select(key, "n", F.inline("_entries"))
     )
+    sums = entries.groupBy(key, "term").agg(F.sum(F.col("weight") * F.col("n")).alias("_sum"))
     return (
         sums.join(n_usable, key)
         .select(key, "term", (F.col("_sum") / F.col("_n_usable")).alias("weight"))
@@ -130,7 +134,8 @@ def content_top_k(requests: DataFrame, model: ContentModel) -> DataFrame:
     defaulted; requests with k <= 0 or no usable history give no rows.
     """
     wanted = requests.where(F.col("k") > 0)
-    resolved = resolve_histories(wanted, model.items)
+    # Read for the profiles, their divisors, the keys and the exclusions.
+    resolved = cut_lineage(resolve_histories(wanted, model.items))
     profiles = mean_profiles(resolved, model.vectors)
     keys = wanted.join(resolved.select("request_id").distinct(), "request_id", "left_semi")
     excluded = resolved.select("request_id", "item_id").distinct()
@@ -148,8 +153,8 @@ def content_top_k_for_users(current: DataFrame, model: ContentModel, k: int = 10
 
     History = the model items among the user's current ratings, each once.
     """
-    history = current.select("user_id", "item_id").distinct().join(
-        model.items.select("item_id"), "item_id", "left_semi"
+    history = cut_lineage(
+        current.select("user_id", "item_id").distinct().join(model.items.select("item_id"), "item_id", "left_semi")
     )
     profiles = mean_profiles(history, model.vectors, key="user_id")
     keys = history.select("user_id").distinct().withColumn("k", F.lit(k))
@@ -161,7 +166,8 @@ def content_top_k_for_users(current: DataFrame, model: ContentModel, k: int = 10
 def dot_top_k(requests: DataFrame, model: ContentModel) -> DataFrame:
     """(request_id, rank, item_id, score): unnormalised dot product top-k, nothing excluded."""
     wanted = requests.where(F.col("k") > 0)
-    resolved = resolve_histories(wanted, model.items)
+    # Read for the profiles, their divisors, the keys and the exclusions.
+    resolved = cut_lineage(resolve_histories(wanted, model.items))
     profiles = mean_profiles(resolved, model.vectors)
     keys = wanted.join(resolved.select("request_id").distinct(), "request_id", "left_semi")
     return similar_items(

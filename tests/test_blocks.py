@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from kindred.operators import blocks
+from kindred.operators import blocks, sparse
 
 
 def _brute_top_k(q, c, okeys, ks, excluded, cosine):
@@ -99,4 +99,47 @@ def test_all_positive_pairs(spark):
 
 def test_half_way_scores_round_away_from_zero():
     scores = np.array([0.0078125, 0.0078124, -0.0078125])
-    assert blocks._half_up(scores).tolist() == [7813, 7812, -7813]
+    assert sparse.half_up(scores).tolist() == [7813, 7812, -7813]
+
+
+def rows_of(matrix):
+    """A dense matrix as sparse rows."""
+    counts = (matrix != 0).sum(axis=1)
+    return sparse.Rows(np.r_[0, np.cumsum(counts)], np.nonzero(matrix)[1], matrix[matrix != 0])
+
+
+@pytest.mark.parametrize("leading", [1, 100, 500])
+def test_bounds_lose_no_item_and_skip_most(leading):
+    rng = np.random.default_rng(leading)
+    topics = rng.random((12, 300)) * (rng.random((12, 300)) < 0.05)
+    items = topics[rng.integers(0, 12, 900)] * (rng.random((900, 300)) < 0.6)
+    items[3] = items[700]  # an exact copy, so scores tie
+    items[5] = 0.0
+    queries = items[::30] + items[1::30] * 0.2
+    queries[4] = 0.0
+    k = rng.integers(0, 25, len(queries))
+    k[:2] = 2_000
+    barred = rng.random((len(queries), len(items))) < 0.01
+    scored = 0
+    found = {}
+    for i, best, scores, n in sparse.best_items(
+        rows_of(queries).unit(), rows_of(items).unit(), k, rows_of(barred.astype(float)), leading
+    ):
+        found[i] = list(zip(best.tolist(), np.round(scores, 9).tolist(), strict=True))
+        scored += n if 0 < k[i] < 100 and queries[i].any() else 0
+    excluded = {(i, j) for i, j in zip(*np.nonzero(barred), strict=True)}
+    want = _brute_top_k(queries, items, range(len(items)), k, excluded, cosine=True)
+    for i, best in want.items():
+        assert [j for j, _ in found.get(i, [])] == [j for j, _ in best]
+        assert [s for _, s in found.get(i, [])] == pytest.approx([s for _, s in best], abs=1e-8)
+    if leading > 1:
+        assert scored < 0.3 * len(queries) * len(items)
+
+
+def test_few_entries_are_copied():
+    million = 10**6
+    # Ten million profiles of 500 terms and a million items: one copy of the items for 8,000 profiles.
+    nl, nr = sparse.block_counts(5_000 * million, 100 * million, 10 * million, million, 4_000)
+    assert (nl, nr) == (1_250, 62)
+    assert sparse.block_counts(0, 0, 0, 0, 8) == (1, 1)
+    assert sparse.block_counts(5 * million, million // 10, 6_000, 3_000, 8) == (8, 1)
