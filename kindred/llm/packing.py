@@ -17,10 +17,12 @@ whose lengths are powers of two, which need no padding either.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -36,6 +38,9 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+#: Runs of white space from this length on are too long for the pattern, and are cut off before it sees them.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 Piece = tuple[int, int, int, np.ndarray]  # document id, first token, tokens of the document, ids
 
 
@@ -45,6 +50,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
+def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``, whose special tokens count as such.
+
+    The pattern takes a run of white space as one piece, but for its last
+    character if more text follows.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += coder.encode(text[start : run.start()], allowed_special="all")
+        ids += coder._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + coder.encode(text[start:], allowed_special="all")
+
+
 def combinations(parts: int) -> np.ndarray:
     """One column for each multiset of at most three positive sizes that add up to ``parts``."""
     columns = []
@@ -175,8 +195,6 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW)
     shared = documents.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
         ranks = shared.value
         coder = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
@@ -186,7 +204,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int = WINDOW)
         for batch in batches:
             for part in slices(batch):
                 for doc_id, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                    ids = coder.encode(text or "", allowed_special="all")
+                    ids = encode(coder, text or "")
                     packer.add(doc_id, np.array([*ids, END_ID], "<u4"))
                 if packer.size >= BUFFER_TOKENS:
                     packer.pack(last=False)

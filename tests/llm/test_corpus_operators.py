@@ -74,6 +74,18 @@ def test_packing_round_trip(spark, tables, odd):
     assert pack_documents(docs.limit(0), rank_file()).count() == 0
 
 
+def test_long_white_space_is_encoded_like_any_other(spark):
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    million = 10**6
+    texts = [" " * million, "a" + "\n" * million + "b", "x" + " " * million + " b  c ", "é" + "\t\n " * 20_000 + "\x1c d" + "\u2003" * 12_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for r in sorted(pack_documents(rows, rank_file()).collect(), key=lambda r: r.start):
+        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    for i, text in enumerate(texts):
+        assert found[i] == [*coder.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_packer_carries_pieces_between_buffers():
     packer = Packer(0, window=64)
     rnd = random.Random(1)
