@@ -11,10 +11,12 @@ the site's furniture and go.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,9 +42,23 @@ BLOCK_TAGS = FURNITURE_TAGS | ARTICLE_TAGS | frozenset(
 )
 #: Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose class, id or role doesn't make them furniture.
+NEVER_NAMED = ARTICLE_TAGS | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 _NAME = re.compile(r"[a-z]+")
 
 
+class _Element(NamedTuple):
+    """An open element: whether it lies in furniture by tag or by name, and in an article."""
+
+    tag: str
+    by_tag: bool
+    by_name: bool
+    in_article: bool
+
+
+_OUTSIDE = _Element("", False, False, False)
+
+
 @dataclass
 class PageLines(HTMLParser):
     """The lines of a page: those of its article, and those outside article and furniture."""
@@ -52,7 +68,8 @@ class PageLines(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._open: list[tuple[str, bool]] = []
+        self._open: list[_Element] = []
+        self._count: Counter[str] = Counter()
         self._text: list[str] = []
 
     @classmethod
@@ -66,34 +83,41 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         line = " ".join("".join(self._text).split())
         self._text = []
-        if line and not any(furniture for _, furniture in self._open):
-            inside = any(tag in ARTICLE_TAGS for tag, _ in self._open)
-            (self.article if inside else self.other).append(line)
+        here = self._open[-1] if self._open else _OUTSIDE
+        if line and not here.by_tag and not here.by_name:
+            (self.article if here.in_article else self.other).append(line)
+
+    def _close(self, places: int) -> None:
+        for element in self._open[places:]:
+            self._count[element.tag] -= 1
+        del self._open[places:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._text.append(" ")
         names = {n for k, v in attrs if k in ("class", "id", "role") for n in _NAME.findall((v or "").lower())}
-        inside = any(t in ARTICLE_TAGS for t, _ in self._open)
-        furniture = (
-            tag in FURNITURE_TAGS or tag == "header" and not inside
-            or tag not in ARTICLE_TAGS and tag not in ("html", "body") and bool(names & FURNITURE_NAMES)
-        )
-        if tag in BLOCK_TAGS or furniture:
-            self._end_line()
-            if tag in ("p", "li", "td", "tr") and self._open and self._open[-1][0] == tag:
-                self._open.pop()
-            if tag == "body":
-                self._open = [x for x in self._open if x[0] != "head"]
-            if tag not in VOID_TAGS:
-                self._open.append((tag, furniture))
+        named = tag not in NEVER_NAMED and bool(names & FURNITURE_NAMES)
+        if tag not in BLOCK_TAGS and not named:
+            return
+        self._end_line()
+        if tag in ("p", "li", "td", "tr") and self._open and self._open[-1].tag == tag:
+            self._close(-1)
+        if tag in VOID_TAGS:
+            return
+        around = self._open[-1] if self._open and tag != "body" else _OUTSIDE
+        in_article = around.in_article or tag in ARTICLE_TAGS
+        by_tag = around.by_tag or tag in FURNITURE_TAGS or tag == "header" and not in_article
+        # What wraps the first article is no furniture, whatever its name.
+        wrapped = tag in ARTICLE_TAGS and not self._count["first article"]
+        self._count["first article"] += wrapped
+        self._open.append(_Element(tag, by_tag, named or around.by_name and not wrapped, in_article))
+        self._count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        at = max((i for i, (t, _) in enumerate(self._open) if t == tag), default=-1)
-        if tag in BLOCK_TAGS or at >= 0:
+        if tag in BLOCK_TAGS or self._count[tag]:
             self._end_line()
-        if at >= 0:
-            del self._open[at:]
+        if self._count[tag]:
+            self._close(next(i for i in range(len(self._open) - 1, -1, -1) if self._open[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
         self._text.append(data)

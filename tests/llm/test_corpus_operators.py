@@ -21,7 +21,7 @@ from kindred.llm.components import connected_components
 from kindred.llm.decontamination import find_benchmark_passages
 from kindred.llm.jobs import rank_file
 from kindred.llm.loser_tree import front_code, merge_runs
-from kindred.llm.main_text import extract_main_text, shared_lines
+from kindred.llm.main_text import PageLines, extract_main_text, main_text, shared_lines
 from kindred.llm.packing import Packer, pack_documents
 from kindred.llm.quality_rules import fit_quality_model, judge_quality, repeated_words
 from kindred.llm.repeated_passages import remove_repeated_passages
@@ -285,6 +285,18 @@ def test_main_text(spark):
     assert shared_lines(list("abcbdab"), list("bdcaba")) and len(shared_lines(list("abcbdab"), list("bdcaba"))) == 4
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div class='has-sidebar'><article><p>one</p></article><div class=sidebar>no</div></div>", "one"),
+    ("<main><h2 id='related-work'>Related work</h2><p>two</main>", "Related work\ntwo"),
+    ("<article>three</article><div class=comments><article>no</article></div>", "three"),
+    ("<nav><article>no</article></nav><p>four", "four"),
+    ("<head><title>no<body><p>five</span></section> six", "five\nsix"),
+    ("<div>" * 20_000 + "seven" + "</div>" * 20_000 + "</i>" * 20_000, "seven"),
+])
+def test_markup_decides_what_is_furniture(html, text):
+    assert main_text(PageLines.of(html), None) == text
+
+
 def test_language_model_beats_single_words_on_unseen_texts(tables, odd):
     docs = tables["documents"].select("doc_id", "text")
     scores = score_documents(docs, docs.where("doc_id % 7 <> 2"))
