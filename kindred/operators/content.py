@@ -8,7 +8,7 @@ no term with a profile still take part with score 0 and can fill a list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.vectors import rounded
@@ -60,7 +60,7 @@ def mean_profiles(resolved: DataFrame, vectors: DataFrame, key: str = "request_i
     )
 
 
-def _indexed(long_vectors: DataFrame, vocabulary: DataFrame, key: str, alias: str) -> DataFrame:
+def indexed(long_vectors: DataFrame, vocabulary: DataFrame, key: str, alias: str) -> DataFrame:
     """(alias, term, weight) with term replaced by its vocabulary index.
 
     The vocabulary is capped by ``max_features``, so broadcasting it is bounded.
@@ -75,7 +75,7 @@ def model_candidates(model: ContentModel) -> blocks.Candidates:
     """Every model item, ties broken by the model's order key."""
     return blocks.Candidates(
         keys=model.items.select(F.col("item_id").alias("rkey"), F.col("order_key").alias("okey")),
-        vectors=_indexed(model.vectors, model.vocabulary, "item_id", "rkey"),
+        vectors=indexed(model.vectors, model.vocabulary, "item_id", "rkey"),
     )
 
 
@@ -89,7 +89,7 @@ def profile_queries(
     """Queries for the blocked scorer from (key, k) rows and (key, term, weight) profiles."""
     return blocks.Queries(
         keys=keys.select(F.col(key).alias("lkey"), F.col("k").cast("int").alias("k")),
-        vectors=_indexed(profiles, model.vocabulary, key, "lkey"),
+        vectors=indexed(profiles, model.vocabulary, key, "lkey"),
         excluded=None
         if excluded is None
         else excluded.select(F.col(key).alias("lkey"), F.col("item_id").alias("rkey")),
@@ -188,7 +188,7 @@ def item_neighbours(model: ContentModel, k: int = 10) -> DataFrame:
     """(item_id, rank, neighbour_id, score): each model item's ``k`` most similar other items."""
     q = blocks.Queries(
         keys=model.items.select(F.col("item_id").alias("lkey"), F.lit(k).cast("int").alias("k")),
-        vectors=_indexed(model.vectors, model.vocabulary, "item_id", "lkey"),
+        vectors=indexed(model.vectors, model.vocabulary, "item_id", "lkey"),
         excluded=model.items.select(F.col("item_id").alias("lkey"), F.col("item_id").alias("rkey")),
     )
     ranked = blocks.top_k(q, model_candidates(model), dense=False, cosine=True)
@@ -196,66 +196,3 @@ def item_neighbours(model: ContentModel, k: int = 10) -> DataFrame:
         F.col("lkey").alias("item_id"), "rank", F.col("rkey").alias("neighbour_id"),
         rounded(F.col("score")).alias("score"),
     )
-
-
-def random_projections(model: ContentModel, dims: int = 64, seed: int = 17) -> DataFrame:
-    """(item_id, vec): item vectors sketched to ``dims`` signed random projections.
-
-    Entry j of a term's projection is +1 or -1 from a hash of (term, j, seed),
-    so no projection matrix is stored or broadcast.  Inner products of the
-    sketches estimate the cosines of unit TF-IDF vectors.
-    """
-    j = F.explode(F.sequence(F.lit(0), F.lit(dims - 1))).alias("j")
-    rows = model.vectors.select("item_id", "term", "weight", j)
-    sign = F.when(F.pmod(F.xxhash64("term", "j", F.lit(seed)), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-    sums = rows.groupBy("item_id", "j").agg(F.sum(F.col("weight") * sign).alias("v"))
-    return sums.groupBy("item_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("j", "v"))), lambda x: x["v"]).alias("vec")
-    )
-
-
-def approx_item_neighbours(
-    model: ContentModel, k: int = 10, candidates: int = 40, dims: int = 64, seed: int = 17
-) -> DataFrame:
-    """(item_id, rank, neighbour_id, score): approximate ``k`` nearest items by content.
-
-    Candidates come from the blocked scorer on low-dimensional random
-    projections; the best ``candidates`` per item are then re-scored with the
-    exact cosine on the sparse vectors, so every reported score is exact and
-    only the candidate set is approximate.  Zero-score items are not listed.
-    """
-    sketches = random_projections(model, dims, seed)
-    keys = model.items.select(F.col("item_id").alias("lkey"), F.lit(candidates).cast("int").alias("k"))
-    q = blocks.Queries(
-        keys=keys.join(sketches.select(F.col("item_id").alias("lkey")), "lkey", "left_semi"),
-        vectors=sketches.select(F.col("item_id").alias("lkey"), "vec"),
-        excluded=model.items.select(F.col("item_id").alias("lkey"), F.col("item_id").alias("rkey")),
-    )
-    c = blocks.Candidates(
-        keys=model.items.select(F.col("item_id").alias("rkey"), F.col("order_key").alias("okey"))
-        .join(sketches.select(F.col("item_id").alias("rkey")), "rkey", "left_semi"),
-        vectors=sketches.select(F.col("item_id").alias("rkey"), "vec"),
-    )
-    shortlist = blocks.top_k(q, c, dense=True, cosine=True).select(
-        F.col("lkey").alias("item_id"), F.col("rkey").alias("neighbour_id"), "okey"
-    )
-    mine = model.vectors.select("item_id", "term", F.col("weight").alias("_a"))
-    theirs = model.vectors.select(
-        F.col("item_id").alias("neighbour_id"), "term", F.col("weight").alias("_b")
-    )
-    exact = (
-        shortlist.join(mine, "item_id")
-        .join(theirs, ["neighbour_id", "term"])
-        .groupBy("item_id", "neighbour_id", "okey")
-        .agg(F.sum(F.col("_a") * F.col("_b")).alias("score"))
-        .where(F.col("score") > 0)
-    )
-    order = Window.partitionBy("item_id").orderBy(rounded(F.col("score")).desc(), F.col("okey").asc())
-    return (
-        exact.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select(
-            "item_id", F.col("rank").cast("int").alias("rank"), "neighbour_id",
-            rounded(F.col("score")).alias("score"),
-        )
-    )

@@ -40,7 +40,7 @@ ROUND_PLACES = 6
 #: More tasks than this take several blocks each.
 MOST_TASKS = 20_000
 
-_PAIRS = "lkey long, rkey long, okey long, score double, k int, rank int"
+PAIRS = "lkey long, rkey long, okey long, score double, k int, rank int"
 
 
 def half_up(scores: np.ndarray) -> np.ndarray:
@@ -158,7 +158,8 @@ def _rows(table: pa.Table, cosine: bool) -> Rows:
     return rows.unit() if cosine else rows
 
 
-def _score_block(queries: pa.Table, items: pa.Table, cosine: bool, all_positive: bool) -> pa.Table:
+def score_block(queries: pa.Table, items: pa.Table, cosine: bool, all_positive: bool) -> pa.Table:
+    """What ``score_pairs`` returns, for tables with its packed columns."""
     items = items.sort_by([("okey", "ascending"), ("rkey", "ascending")])
     lkey, rkey, okey, k = (
         t.column(c).to_numpy() for t, c in ((queries, "lkey"), (items, "rkey"), (items, "okey"), (queries, "k"))
@@ -237,5 +238,5 @@ def score_pairs(
         return copied.repartition(min(nl * nr, MOST_TASKS), "lb", "rb").groupBy("lb", "rb")
 
     return dealt(queries, "lkey", "lb", nl, "rb", nr).cogroup(dealt(items, "rkey", "rb", nr, "lb", nl)).applyInArrow(
-        lambda q, c: _score_block(q, c, cosine, all_positive), _PAIRS
+        lambda q, c: score_block(q, c, cosine, all_positive), PAIRS
     )

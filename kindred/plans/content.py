@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.functions.text import DEFAULT_STOP_WORDS
-from kindred.operators import content, text
+from kindred.operators import approximate, content, text
 from kindred.plans import sql_fragments as Q
 from kindred.plans.inputs import Inputs
 from kindred.sources.workspace import work_dir
@@ -236,4 +236,4 @@ SELECT item_id, CAST(rank AS INTEGER) AS rank, neighbour_id, score FROM ranked W
 
 def approx_item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """(item_id, rank, neighbour_id, score): approximate ten nearest corpus items."""
-    return content.approx_item_neighbours(Inputs(spark, data_dir).hybrid_content, 10)
+    return approximate.approx_item_neighbours(Inputs(spark, data_dir).hybrid_content, 10)
