@@ -187,10 +187,13 @@ def _normal_equation_sums(rows: DataFrame, key: str, rank: int) -> DataFrame:
     return rows.groupBy(key).agg(*aggs)
 
 
-def solve_least_squares(rows: DataFrame, key: str, reg_param: float, rank: int) -> DataFrame:
-    """(key, features array<double>) solving (sum y y' + reg * n * I) x = sum r y per key.
+def solve_least_squares(
+    rows: DataFrame, key: str, reg_param: float, rank: int, shared: np.ndarray | None = None
+) -> DataFrame:
+    """(key, features array<double>) solving (shared + sum y y' + reg * n * I) x = sum r y per key.
 
-    ``rows`` holds (key, _r double, _y array<double>) with one row per rating.
+    ``rows`` holds (key, _r double, _y array<double>) with one row per rating;
+    ``shared`` is a rank x rank matrix, by default zero.
     """
     sums = _normal_equation_sums(rows, key, rank)
     out_schema = T.StructType(
@@ -212,6 +215,8 @@ def solve_least_squares(rows: DataFrame, key: str, reg_param: float, rank: int)
                     a[:, p, q] = v
                     a[:, q, p] = v
             counts = pdf["_n"].to_numpy(dtype=np.float64)
+            if shared is not None:
+                a += shared
             a += reg_param * counts[:, None, None] * np.eye(rank)[None, :, :]
             b = np.stack([pdf[f"_b{p}"].to_numpy(dtype=np.float64) for p in range(rank)], axis=1)
             x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
@@ -234,6 +239,30 @@ def fold_in_users(ratings: DataFrame, items: DataFrame, reg_param: float = DEFAU
     return solve_least_squares(rows, "user_id", reg_param, rank)
 
 
+def gram_matrix(items: DataFrame, rank: int = DEFAULT_RANK) -> np.ndarray:
+    """Sum of y y' over all item vectors."""
+    y = F.col("features")
+    sums = [F.sum(y[p].cast("double") * y[q].cast("double")) for p in range(rank) for q in range(rank)]
+    return np.array([x or 0.0 for x in items.agg(*sums).first()]).reshape(rank, rank)
+
+
+def fold_in_implicit(counts: DataFrame, items: DataFrame, reg_param: float = DEFAULT_REG_PARAM,
+                     rank: int = DEFAULT_RANK) -> DataFrame:
+    """(user_id, features) for the users of (user_id, item_id, n_events) against fixed implicit item factors.
+
+    A user likes all items they have events on, with confidence 1 + n, and no
+    other, with confidence 1.  The part of the equations that comes from the
+    latter is one matrix for all users.  Counts on items without factors are left out.
+    """
+    n = F.col("n_events").cast("double")
+    rows = counts.join(items.select("item_id", "features"), "item_id").select(
+        "user_id",
+        ((1 + n) / F.sqrt(n)).alias("_r"),
+        F.transform("features", lambda y: y.cast("double") * F.sqrt(n)).alias("_y"),
+    )
+    return solve_least_squares(rows, "user_id", reg_param, rank, gram_matrix(items, rank))
+
+
 def alternating_sweeps(
     ratings: DataFrame,
     start_items: DataFrame,

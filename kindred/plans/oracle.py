@@ -7,7 +7,7 @@ approximate answers) have none.
 
 from __future__ import annotations
 
-from kindred.plans import collaborative, content, curation, serving, training
+from kindred.plans import collaborative, content, curation, monitoring, serving, training
 
 
 def statements() -> dict[str, str]:
@@ -59,5 +59,6 @@ def statements() -> dict[str, str]:
         "serve_routed_requests": serving.ROUTED_RESPONSES_SQL,
         "stream_routed_requests": serving.ROUTED_RESPONSES_SQL,
         "recommend_all_users": serving.ALL_USER_LISTS_SQL,
+        "monitor_model_drift": monitoring.MODEL_DRIFT_SQL,
         "bundle_consistency_report": serving.CONSISTENCY_SQL,
     }

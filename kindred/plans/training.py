@@ -84,6 +84,26 @@ def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.als_factor_rows(model, "id", "bigint")
 
 
+def implicit_factors_for_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(side, id, features): implicit item factors learnt from known users, and a vector for every user.
+
+    Users with published factors count as known.  The vectors are saved for serving.
+    """
+    inputs = Inputs(spark, data_dir)
+    counts = cut_lineage(cleaning.interaction_counts(inputs.tables.ratings))
+    known = counts.join(inputs.tables.user_factors.select("user_id"), "user_id", "left_semi")
+    triples = known.select("user_id", "item_id", F.col("n_events").cast("float").alias("rating"))
+    items = cut_lineage(cf.als_to_factor_model(cf.fit_als(triples, "user_id", "item_id", implicit=True)).items)
+    store = ModelStore(spark, work_dir(spark, "implicit_factors_for_newcomers"))
+    folder = store.write(factor_tables(cf.FactorModel(users=cf.fold_in_implicit(counts, items), items=items)))
+    store.release(folder, [{"kind": "cf", "model_name": "implicit-als", "tables": FACTOR_TABLES}], SERVING_STAGE)
+    model = stored_factors(store.load("implicit-als").tables)
+    doubles = F.col("features").cast("array<double>").alias("features")
+    return model.users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), doubles).unionByName(
+        model.items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), doubles)
+    )
+
+
 def refreshed_factors(inputs: Inputs) -> cf.FactorModel:
     """The published factors after five exact ALS sweeps over the current ratings."""
     items = inputs.tables.item_factors
