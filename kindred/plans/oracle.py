@@ -8,6 +8,7 @@ approximate answers) have none.
 from __future__ import annotations
 
 from kindred.plans import collaborative, content, curation, monitoring, serving, training
+from kindred.streaming import trending
 
 
 def statements() -> dict[str, str]:
@@ -25,6 +26,7 @@ def statements() -> dict[str, str]:
         "merge_rating_batches": curation.CURRENT_RATINGS_SQL,
         "stream_ratings_upsert": curation.CURRENT_RATINGS_SQL,
         "stream_popular_items": curation.ITEM_POPULARITY_SQL,
+        "stream_trending_items": trending.TRENDING_ITEMS_SQL,
         "user_index": training.USER_INDEX_SQL,
         "item_index": training.ITEM_INDEX_SQL,
         "training_triples": training.TRAINING_TRIPLES_SQL,

@@ -18,7 +18,7 @@ from kindred.sources import schemas
 from kindred.sources.bundle import save_bundle
 from kindred.sources.tables import read_table
 from kindred.sources.upsert import LatestRatingsTable
-from kindred.streaming import health, incremental, ratings_stream, requests
+from kindred.streaming import health, incremental, ratings_stream, requests, trending
 
 
 def _split(df, folder, parts, order_col):
@@ -114,6 +114,29 @@ def test_popularity_stream_restart_does_not_double_count(spark, data_root):
     assert frames.diff(frames.spark_rows(got, got.columns), want) == ([], [])
 
 
+def test_trending_counts_survive_a_restart_and_any_file_order(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="stream-trend-")
+    raw = read_table(spark, data_dir, "ratings")
+    parts = _split(raw, f"{root}/staged", 3, "event_id")
+
+    def run():
+        for query in trending.start_trending_counts(spark, f"{root}/incoming", f"{root}/out", f"{root}/ckpt", files_per_trigger=1):
+            query.awaitTermination()
+
+    spark.read.parquet(parts[2]).write.parquet(f"{root}/incoming/0")
+    run()
+    spark.read.parquet(parts[1]).unionByName(spark.read.parquet(parts[2])).write.parquet(f"{root}/incoming/1")
+    spark.read.parquet(parts[0]).write.parquet(f"{root}/incoming/2")
+    run()
+    got = trending.trending_items(spark.read.parquet(f"{root}/out/counts"))
+    want = frames.duck_rows(frames.duck(data_dir), oracle.statements()["stream_trending_items"], got.columns)
+    assert frames.diff(frames.spark_rows(got, got.columns), want) == ([], [])
+    late = cleaning.curated_ratings(raw).where("ingested_at - timestamp > INTERVAL '7' DAY")
+    assert _rows(spark.read.parquet(f"{root}/out/late").select(*late.columns)) == _rows(late)
+    assert late.count() > 0
+
+
 def test_day_batches_resume_after_a_stop(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     raw = read_table(spark, data_dir, "ratings")
