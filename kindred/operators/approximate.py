@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.functions.vectors import rounded
-from kindred.operators import blocks, sparse
-from kindred.operators.content import indexed, model_candidates
+from kindred.operators import sparse
+from kindred.operators.content import indexed, most_similar
 from kindred.operators.text import ContentModel
 from kindred.sources.workspace import cut_lineage
 
@@ -36,23 +36,6 @@ def _picked(items: DataFrame, n: int, seed: int) -> DataFrame:
     return items.select("item_id").orderBy(F.xxhash64("item_id", F.lit(seed)), "item_id").limit(n)
 
 
-def _most_similar(model: ContentModel, queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """(item_id, rank, other, score): for each of ``queries`` (item_id) the best ``k`` of ``candidates`` (item_id) but itself."""
-    own = queries.select(F.col("item_id").alias("lkey"))
-    known = candidates.select(F.col("item_id").alias("rkey"))
-    items = model_candidates(model)
-    ranked = blocks.top_k(
-        blocks.Queries(
-            keys=own.withColumn("k", F.lit(k)),
-            vectors=indexed(model.vectors.join(queries, "item_id", "left_semi"), model.vocabulary, "item_id", "lkey"),
-            excluded=None,
-        ),
-        blocks.Candidates(items.keys.join(known, "rkey", "left_semi"), items.vectors.join(known, "rkey", "left_semi")),
-        dense=False, cosine=True,
-    )
-    return ranked.select(F.col("lkey").alias("item_id"), "rank", F.col("rkey").alias("other"), "score")
-
-
 def buckets_needed(near: DataFrame, pairs: DataFrame, recall: float) -> int:
     """How many of its nearest buckets each item must join so that ``recall`` of ``pairs`` share one.
 
@@ -75,12 +58,10 @@ def buckets_needed(near: DataFrame, pairs: DataFrame, recall: float) -> int:
 def _buckets(model: ContentModel, n_buckets: int, recall: float) -> DataFrame:
     """(item_id, bucket) for every item with a vector."""
     landmarks = cut_lineage(_picked(model.items, n_buckets, seed=1))
-    similar = _most_similar(model, model.items, landmarks, MOST_BUCKETS).where(F.col("score") > 0)
+    similar = most_similar(model, model.items, landmarks, MOST_BUCKETS, itself=True).where(F.col("score") > 0)
     near = cut_lineage(similar.select("item_id", "rank", F.col("other").alias("bucket")))
     sample = cut_lineage(_picked(model.items, SAMPLE_ITEMS, seed=2))
-    close = _most_similar(model, sample, model.items, 11).where(
-        (F.col("score") >= CLOSE_SCORE) & (F.col("item_id") != F.col("other"))
-    )
+    close = most_similar(model, sample, model.items, 10).where(F.col("score") >= CLOSE_SCORE)
     needed = buckets_needed(near, cut_lineage(close.select("item_id", "other")), recall)
     return near.where(F.col("rank") <= needed).select("item_id", "bucket")
 

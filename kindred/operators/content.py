@@ -184,6 +184,26 @@ def uniform_scores(model: ContentModel) -> DataFrame:
     )
 
 
+def most_similar(model: ContentModel, queries: DataFrame, candidates: DataFrame, k: int, itself: bool = False) -> DataFrame:
+    """(item_id, rank, other, score): for each item of ``queries`` its ``k`` most similar ``candidates``.
+
+    Both hold an item_id; an item counts as similar to itself only with ``itself``.
+    """
+    own = queries.select(F.col("item_id").alias("lkey"))
+    known = candidates.select(F.col("item_id").alias("rkey"))
+    asked = model.vectors.join(queries.select("item_id"), "item_id", "left_semi")
+    items = model_candidates(model)
+    ranked = blocks.top_k(
+        blocks.Queries(
+            keys=own.withColumn("k", F.lit(k)), vectors=indexed(asked, model.vocabulary, "item_id", "lkey"),
+            excluded=None if itself else own.withColumn("rkey", F.col("lkey")),
+        ),
+        blocks.Candidates(items.keys.join(known, "rkey", "left_semi"), items.vectors.join(known, "rkey", "left_semi")),
+        dense=False, cosine=True,
+    )
+    return ranked.select(F.col("lkey").alias("item_id"), "rank", F.col("rkey").alias("other"), "score")
+
+
 def item_neighbours(model: ContentModel, k: int = 10) -> DataFrame:
     """(item_id, rank, neighbour_id, score): each model item's ``k`` most similar other items."""
     q = blocks.Queries(
