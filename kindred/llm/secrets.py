@@ -1,20 +1,22 @@
 """Secret scans that look through layers of encoding.
 
 A text is searched for credentials as it stands.  Encoded parts are then
-unwrapped: percent escapes, ``\\uXXXX`` and ``\\xXX`` escapes, base64 runs and the
-gzip, zlib or bzip2 data inside them.  Every decoded layer goes back on a
-worklist and is searched and unwrapped in turn, until no new layer appears; a
-layer that was already read from the same place is not entered again.  Each decoded character remembers the
+unwrapped: percent escapes, ``\\uXXXX`` and ``\\xXX`` escapes, base64 runs, also
+over several lines or behind a prefix, wide characters, and gzip, zlib or bzip2
+data.  Every decoded layer goes back on a worklist and is searched and unwrapped in
+turn, until no new layer appears; a layer that was already read from the same
+place is not entered again.  Credentials are ASCII, so decoded bytes are read as one
+character each, whatever their encoding.  Each decoded character remembers the
 characters of the original text it came from, so all findings are spans there.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,12 +35,22 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_ESCAPES = re.compile(
-    r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+)"
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})")
+#: What completes an escape whose first character was itself escaped.
+_ESCAPE_REST = {"%": re.compile("[0-9A-Fa-f]{2}"), "\\": re.compile("u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}")}
+_LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
+#: A run goes on in the next line if that holds as much again, or nothing else.
+_BASE64 = re.compile(
+    r"[A-Za-z0-9+/_-]{16,}(?:" + _LINE_BREAK.pattern
+    + r"""(?:[A-Za-z0-9+/_-]{16,}|[A-Za-z0-9+/_-]+(?==|[\x20\t"',;)]*(?:[\r\n\\]|\Z))))*={0,2}"""
 )
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-#: A layer of more characters than this is not entered; it can only come from compressed data.
-MAX_LAYER = 1 << 26
+_URL_SAFE = str.maketrans("-_", "+/")
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]1AY&SY|\x78[\x01\x5e\x9c\xda]")
+#: Compressed data is read in steps of so many bytes, which bounds what one step can expand to.
+_STEP = 1024
+#: Expanded data is searched in pieces of about this size, each with the end of the one before.
+PIECE = 1 << 24
+OVERLAP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -55,12 +67,13 @@ class Layer:
     def source(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
             return start, end
-        return int(self.starts[start:end].min()), int(self.ends[start:end].max())
+        return int(self.starts[start]), int(self.ends[end - 1])
 
-    def offsets(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    def offsets(self) -> tuple[np.ndarray, np.ndarray]:
         if self.starts is None:
-            return np.arange(start, end), np.arange(start + 1, end + 1)
-        return self.starts[start:end], self.ends[start:end]
+            place = np.arange(len(self.text))
+            return place, place + 1
+        return self.starts, self.ends
 
 
 def matches(text: str) -> list[tuple[int, str, int]]:
@@ -75,95 +88,100 @@ def matches(text: str) -> list[tuple[int, str, int]]:
     return found
 
 
-def _decoded_escape(match: re.Match) -> str | None:
-    run = match[0]
-    if match.lastgroup == "url":
-        data = bytes.fromhex(run.replace("%", ""))
-        try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return data.decode("latin-1")
-    codes = [int(x[1:], 16) for x in re.findall(r"[ux][0-9A-Fa-f]+", run)]
-    data = b"".join(code.to_bytes(2, "little") for code in codes)
-    return data.decode("utf-16-le", "replace")
-
-
-def _without_escapes(layer: Layer) -> Layer | None:
-    """The whole layer with its escapes resolved, or none if it has none."""
-    if "%" not in layer.text and "\\" not in layer.text:
-        return None
-    parts: list[str] = []
-    starts: list[np.ndarray] = []
-    ends: list[np.ndarray] = []
+def _without_escapes(layer: Layer) -> Iterator[Layer]:
+    """The whole layer with its escapes resolved, if it has any.
+
+    Where an escape yields the first character of another one, that is resolved
+    too, so deeply nested escapes take one pass.
+    """
+    text, parts, spans, at = layer.text, [], [], 0
+    while found := _ESCAPE.search(text, at):
+        start, end = found.span()
+        char = chr(int(found[0].lstrip("%\\ux"), 16))
+        while char in _ESCAPE_REST and (more := _ESCAPE_REST[char].match(text, end)):
+            char, end = chr(int(more[0].lstrip("ux"), 16)), more.end()
+        parts += [text[at:start], char]
+        spans.append((start, end))
+        at = end
+    if not spans:
+        return
+    first, last = np.array(spans).T
+    starts, ends = layer.offsets()
+    ends = ends.copy()
+    ends[first] = ends[last - 1]
+    # Of each escape only the first character's place stays.
+    inside = np.zeros(len(text) + 1, np.int8)
+    inside[first + 1] += 1
+    inside[last] -= 1
+    kept = np.cumsum(inside[:-1], dtype=np.int8) == 0
+    yield Layer("".join([*parts, text[at:]]), starts[kept], ends[kept])
+
+
+def _without_zeros(layer: Layer) -> Iterator[Layer]:
+    """Decoded text of two or four bytes a character, as one character each."""
+    if layer.starts is not None and "\0" in layer.text:
+        kept = np.frombuffer(layer.text.encode("latin-1", "replace"), np.uint8) > 0
+        yield Layer(layer.text.replace("\0", ""), layer.starts[kept], layer.ends[kept])
+
+
+def _expanded(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and content of all compressed parts of ``data``; joined parts are one.
+
+    Long content comes in overlapping pieces.  Of damaged data, what can be read counts.
+    """
     at = 0
-    for match in _ESCAPES.finditer(layer.text):
-        plain = layer.offsets(at, match.start())
-        decoded = _decoded_escape(match)
-        first, last = layer.source(*match.span())
-        parts += [layer.text[at : match.start()], decoded]
-        starts += [plain[0], np.full(len(decoded), first)]
-        ends += [plain[1], np.full(len(decoded), last)]
-        if len(decoded) * 3 == len(match[0]) or len(decoded) * 6 == len(match[0]):
-            # One escape for each character: they keep their own places.
-            each = len(match[0]) // len(decoded)
-            own = layer.offsets(*match.span())
-            starts[-1], ends[-1] = own[0][::each], own[1][each - 1 :: each]
-        at = match.end()
-    if not parts:
-        return None
-    rest = layer.offsets(at, len(layer.text))
-    return Layer(
-        "".join([*parts, layer.text[at:]]),
-        np.concatenate([*starts, rest[0]]),
-        np.concatenate([*ends, rest[1]]),
-    )
-
-
-def _expanded(data: bytes) -> bytes | None:
-    """The content of gzip, zlib or bzip2 data, or none if ``data`` is neither."""
-    try:
-        if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
-            out = zlib.decompressobj(wbits=47).decompress(data, MAX_LAYER + 1)
-        elif data[:3] == b"BZh":
-            out = bz2.BZ2Decompressor().decompress(data, MAX_LAYER + 1)
-        else:
-            return None
-    except (zlib.error, OSError, EOFError):
-        return None
-    return out if len(out) <= MAX_LAYER else None
-
-
-def _base64_layers(layer: Layer) -> list[Layer]:
-    """Texts that base64 runs of the layer hold, directly or compressed."""
-    out = []
+    while found := _COMPRESSED.search(data, at):
+        begin = at = found.start()
+        content = bytearray()
+        while _COMPRESSED.match(data, at):
+            opened = bz2.BZ2Decompressor() if data[at : at + 1] == b"B" else zlib.decompressobj(wbits=47)
+            first = at
+            try:
+                while at < len(data) and not opened.eof:
+                    content += opened.decompress(data[at : at + _STEP])
+                    at = min(at + _STEP, len(data))
+                    if len(content) > PIECE:
+                        yield begin, at, bytes(content)
+                        del content[:-OVERLAP]
+            except (zlib.error, OSError):
+                at = max(at, first + 1)
+                break
+            at -= len(opened.unused_data)
+        if content:
+            yield begin, at, bytes(content)
+
+
+def _compressed_layers(layer: Layer) -> Iterator[Layer]:
+    """What compressed parts of a decoded layer hold; each character comes from the whole part."""
+    if layer.starts is None:
+        return
+    for start, end, content in _expanded(layer.text.encode("latin-1", "replace")):
+        first, last = layer.source(start, end)
+        yield Layer(
+            content.decode("latin-1"), np.broadcast_to(np.int64(first), len(content)), np.broadcast_to(np.int64(last), len(content))
+        )
+
+
+def _base64_layers(layer: Layer) -> Iterator[Layer]:
+    """The bytes that base64 runs of the layer hold.
+
+    Letters before the data, as in a path, look like a part of it, so each run is
+    read from its first four characters on; one of them is in step with the data.
+    """
     for match in _BASE64.finditer(layer.text):
-        run = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1 or run.isalpha() and (run.islower() or run.isupper()):
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        forms = {data}
-        # Compressed data can expand to itself.
-        while (inner := _expanded(data)) is not None and inner not in forms:
-            forms.add(inner)
-            data = inner
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if not text or sum(c.isprintable() or c in "\t\r\n" for c in text) < 0.9 * len(text):
-            continue
-        first, last = layer.source(*match.span())
-        if len(forms) > 1 or len(text) != len(data) or layer.starts is not None:
-            starts, ends = np.full(len(text), first), np.full(len(text), last)
-        else:
-            place = np.arange(len(text))
-            starts, ends = first + place * 4 // 3, first + (place * 4 + 4 + 2) // 3
-            ends[-1] = last  # with the padding
-        out.append(Layer(text, starts, ends))
-    return out
+        run = _LINE_BREAK.sub(lambda m: " " * len(m[0]), match[0].rstrip("="))
+        place = match.start() + np.flatnonzero(np.frombuffer(run.encode(), np.uint8) > 32)
+        digits = run.translate(_URL_SAFE).replace(" ", "")
+        for skipped in range(4):
+            size = (len(digits) - skipped) * 3 // 4
+            used = digits[skipped : skipped + (size * 4 + 2) // 3]
+            data = base64.b64decode(used + "=" * (-len(used) % 4))
+            byte = np.arange(len(data))
+            first, last = place[skipped + byte * 4 // 3], place[skipped + (byte * 4 + 3) // 3] + 1
+            last[-1] = match.end()  # with the padding
+            if layer.starts is not None:
+                first, last = layer.starts[first], layer.ends[last - 1]
+            yield Layer(data.decode("latin-1"), first, last)
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, str, int]], list[tuple[int, str, int]]]:
@@ -174,21 +192,22 @@ def find_secrets(text: str) -> tuple[list[tuple[int, str, int]], list[tuple[int,
     order = lambda span: (span[0], KINDS.index(span[1]), span[2])
     base = sorted(matches(text), key=order)
     found = set(base)
-    seen = {(text, 0, len(text))}
+    seen = {(hash(text), 0, len(text))}
     work = [Layer(text)]
     while work:
         layer = work.pop()
-        inner = _base64_layers(layer)
-        plain = _without_escapes(layer)
-        for new in [*inner, *([plain] if plain else [])]:
-            known = (new.text, *new.source(0, len(new.text)))
-            if known in seen:
-                continue
-            seen.add(known)
-            work.append(new)
-            for start, kind, end in matches(new.text):
-                first, last = new.source(start, end)
-                found.add((first, kind, last))
+        for unwrap in (_base64_layers, _without_escapes, _compressed_layers, _without_zeros):
+            for new in unwrap(layer):
+                if not new.text:
+                    continue
+                known = (hash(new.text), *new.source(0, len(new.text)))
+                if known in seen:
+                    continue
+                seen.add(known)
+                work.append(new)
+                for start, kind, end in matches(new.text):
+                    first, last = new.source(start, end)
+                    found.add((first, kind, last))
     return base, sorted(found, key=order)
 
 

@@ -4,11 +4,14 @@ All texts, credentials and chat calls here are made up for the tests.
 """
 
 import base64
+import bz2
 import gzip
 import itertools
 import os
 import random
+import time
 import urllib.parse
+import zlib
 
 import numpy as np
 import pytest
@@ -129,10 +132,64 @@ def test_every_copy_of_an_encoded_secret_is_found():
 
 
 def test_data_that_expands_to_itself_ends_the_scan(monkeypatch):
-    monkeypatch.setattr(secrets, "_expanded", lambda data: data)
+    monkeypatch.setattr(secrets, "_expanded", lambda data: [(0, len(data), data)])
     assert len(find_secrets(base64.b64encode(b"token: abcdefgh").decode())[1]) == 1
 
 
+def _encoded(data: bytes) -> str:
+    return base64.b64encode(data).decode()
+
+
+# The credentials in these texts are made up for the test.
+_HIDDEN = b"some words before it, password = 'hunter22x' and some words after it, to fill more than one line"
+
+
+@pytest.mark.parametrize("text", [
+    base64.encodebytes(_HIDDEN).decode(),
+    base64.encodebytes(_HIDDEN).decode().replace("\n", "\r\n  "),
+    base64.encodebytes(_HIDDEN).decode().replace("\n", "\\n"),
+    base64.encodebytes(gzip.compress(_HIDDEN)).decode(),
+    *(prefix + _encoded(_HIDDEN) for prefix in ("path/", "ab/", "a-", "k_", "/")),
+    "path/" + _encoded(bz2.compress(_HIDDEN)),
+    *(_encoded(_HIDDEN.decode().encode(code)) for code in ("utf-16", "utf-16-be", "utf-32")),
+    _encoded(gzip.compress(b"nothing here") + gzip.compress(_HIDDEN)),
+    _encoded(gzip.compress(_HIDDEN[:30]) + gzip.compress(_HIDDEN[30:])),
+    _encoded(gzip.compress(zlib.compress(_HIDDEN))),
+    _encoded(bytes(range(128, 256)) + _HIDDEN),
+    _encoded(gzip.compress(_HIDDEN * 50)[:-9]),
+    urllib.parse.quote(gzip.compress(_HIDDEN)),
+])
+def test_secrets_in_unusual_wrappings(text):
+    base, found = find_secrets(f"see {text} end")
+    assert not base
+    assert {kind for _, kind, _ in found} == {"assign"}
+    assert all(4 <= start < end <= 4 + len(text) for start, _, end in found)
+
+
+def test_plain_positions_behind_a_prefix_and_a_line_break():
+    lines = base64.encodebytes(_HIDDEN).decode()
+    ((start, _, end),) = find_secrets("path/" + lines)[1]
+    inner = _HIDDEN.index(b"password")
+    assert start == 5 + inner * 4 // 3
+    assert end == 5 + -(-(_HIDDEN.index(b"22x") + 3) * 4 // 3)
+
+
+def test_long_expanded_data_is_read_in_overlapping_pieces(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 5_000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    for before in range(4_900, 5_100, 7):
+        data = b" " * before + b"token: abcdefgh" + b" " * 9_000
+        assert {k for _, k, _ in find_secrets(_encoded(gzip.compress(data)))[1]} == {"assign"}
+
+
+def test_time_grows_with_length_on_deeply_nested_escapes():
+    for sign, rest in (("%", "25"), ("\\", "u005c")):
+        text = "password=" + sign + rest * 200_000 + ("41" if sign == "%" else "x41") + "bcdefgh"
+        began = time.monotonic()
+        assert (0, "assign", len(text)) in find_secrets(text)[1]
+        assert time.monotonic() - began < 20
+
+
 def test_masking_keeps_other_columns_and_rows(odd):
     masked = mask_secrets(odd)
     assert masked.columns == odd.columns
