@@ -1,10 +1,10 @@
 """Selection of documents that read like a target set, by importance resampling.
 
 Two generative models over hashed words and word pairs are counted: one for the
-target texts and one for the whole corpus.  The log ratio of a document's
-probability under both, per n-gram, is its importance; adding Gumbel noise and taking
-the largest sums draws documents without replacement, with probability in
-proportion to their importance.
+target texts and one for the whole corpus.  The ratio of a document's probability
+under both is its importance; adding Gumbel noise to the logarithm and taking the
+largest sums draws documents without replacement, with probability in proportion
+to their importance.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from kindred.operators.indexing import global_positions
 
 BUCKETS = 1 << 17
 SMOOTHING = 0.1
-#: Weights are sums over this many n-grams, whatever a text's length, so long texts have no advantage.
-TYPICAL_NGRAMS = 1_000
 
 
 def hashed_ngrams(text: bytes) -> np.ndarray:
@@ -63,7 +61,7 @@ def _count_buckets(documents: DataFrame) -> np.ndarray:
 
 
 def resample(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents drawn: doc_id, ``log_weight`` per n-gram and the noisy ``sample_key``.
+    """The documents drawn: doc_id, ``log_weight`` (log ratio of the text's probabilities) and the noisy ``sample_key``.
 
     The target set is all documents labelled as good and not toxic, and the
     sample is as large a part of the corpus as the target set is of the labelled
@@ -87,7 +85,7 @@ def resample(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFram
             weights = []
             for text in text_bytes(batch.column("text")):
                 found = hashed_ngrams(text)
-                weights.append(float(shared.value[found].mean()) if len(found) else 0.0)
+                weights.append(float(shared.value[found].sum()))
             return [weights]
 
         return weigh
@@ -96,7 +94,7 @@ def resample(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFram
     weighed = add_columns(
         documents.select(F.col("doc_id").cast("long"), "text", (-F.log(-F.log(uniform))).alias("noise")),
         [StructField("log_weight", DoubleType())], make,
-    ).select("doc_id", "log_weight", (F.col("log_weight") * TYPICAL_NGRAMS + F.col("noise")).alias("sample_key"))
+    ).select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("sample_key"))
     ranked = global_positions(weighed, [F.desc("sample_key"), F.asc("doc_id")], "place")
     size = round(share * documents.count())
     return ranked.where(F.col("place") < size).drop("place")

@@ -5,7 +5,7 @@ Everything here is DataFrame operations, without Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.sources.workspace import cut_lineage
@@ -44,34 +44,68 @@ def call_order(calls: DataFrame) -> DataFrame:
     return nodes.join(steps, _KEY, "left")
 
 
+def _entries(value: Column) -> Column:
+    """The members of a variant that is an object, else null."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def _fits(kind: Column, wanted: Column) -> Column:
+    """Whether a type as ``schema_of_variant`` writes it will do for the wanted one: whole numbers also as DOUBLE."""
+    as_double = F.regexp_replace(kind, r"BIGINT|DECIMAL\([^)]*\)|FLOAT", "DOUBLE")
+    return (
+        kind.startswith(wanted)
+        | (wanted.contains("DOUBLE") & as_double.startswith(wanted))
+        | ((kind == "ARRAY<VOID>") & wanted.startswith("ARRAY"))
+    )
+
+
 def argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     """(conv_id, call_id, errors) of calls whose arguments do not fit their tool's parameters.
 
     ``schemas`` has a row per tool parameter: name, parameter, type (as
-    ``schema_of_variant`` writes it: STRING, BIGINT, BOOLEAN, OBJECT...) and required.
+    ``schema_of_variant`` writes it: STRING, BIGINT, BOOLEAN, ARRAY<STRING>, OBJECT...)
+    and required.  Two more columns are optional: ``parents`` (array) names the
+    objects around a nested parameter, outermost first, and ``allowed`` (array of
+    strings) its possible values.  A nested parameter is required only where its
+    object is given.  An object without described members may hold anything.
     """
+    for column in {"parents", "allowed"} - set(schemas.columns):
+        schemas = schemas.withColumn(column, F.lit(None).cast("array<string>"))
     parsed = calls.select(*_KEY, "name", F.try_parse_json("arguments").alias("arguments"))
     is_object = F.coalesce(F.schema_of_variant("arguments").startswith("OBJECT"), F.lit(False))
-    keys = F.coalesce(F.json_object_keys(F.to_json("arguments")), F.array().cast("array<string>"))
-    objects = parsed.where(is_object).select(*_KEY, "name", "arguments", keys.alias("keys"))
-    listed = schemas.groupBy("name").agg(
-        F.sort_array(F.collect_set(F.struct("parameter", "type", "required"))).alias("parameters")
-    )
-    joined = objects.join(listed, "name", "left")
-
-    def fault(p):
-        kind = F.schema_of_variant(F.try_variant_get("arguments", F.concat(F.lit("$['"), p["parameter"], F.lit("']")), "variant"))
-        given = F.array_contains("keys", p["parameter"])
-        return (
-            F.when(~given & p["required"], F.concat(F.lit("missing "), p["parameter"]))
-            .when(given & ~kind.startswith(p["type"]), F.concat(F.lit("type of "), p["parameter"]))
+    listed = schemas.groupBy("name").agg(F.sort_array(F.collect_set(F.struct(
+        F.coalesce("parents", F.array().cast("array<string>")).alias("parents"), "parameter", "type", "required", "allowed",
+    ))).alias("parameters"))
+    joined = parsed.where(is_object).join(listed, "name", "left")
+
+    def members(parents: Column) -> Column:
+        return F.aggregate(parents, _entries(F.col("arguments")), lambda m, key: _entries(F.try_element_at(m, key)))
+
+    def path(parents: Column, parameter: Column) -> Column:
+        return F.array_join(F.concat(parents, F.array(parameter)), ".")
+
+    def fault(p: Column) -> Column:
+        given = F.array_contains(F.map_keys(members(p["parents"])), p["parameter"])
+        value = F.try_element_at(members(p["parents"]), p["parameter"])
+        allowed = F.array_contains(p["allowed"], F.try_variant_get(value, "$", "string"))
+        kind = F.when(~given & p["required"], "missing ").when(
+            given & ~_fits(F.schema_of_variant(value), p["type"]), "type of "
+        ).when(given & p["allowed"].isNotNull() & ~F.coalesce(allowed, F.lit(False)), "value of ")
+        return F.concat(kind, path(p["parents"], p["parameter"]))
+
+    def unknown(parents: Column) -> Column:
+        described = F.transform(F.filter("parameters", lambda p: p["parents"] == parents), lambda p: p["parameter"])
+        others = F.array_except(F.map_keys(members(parents)), described)
+        return F.coalesce(
+            F.transform(F.sort_array(others), lambda key: F.concat(F.lit("unknown "), path(parents, key))),
+            F.array().cast("array<string>"),
         )
 
-    names = F.transform("parameters", lambda p: p["parameter"])
-    unknown = F.transform(F.array_except("keys", names), lambda k: F.concat(F.lit("unknown "), k))
-    found = F.when(F.col("parameters").isNull(), F.array(F.lit("unknown tool"))).otherwise(
-        F.concat(F.filter(F.transform("parameters", fault), lambda e: e.isNotNull()), F.sort_array(unknown))
-    )
+    top = F.array().cast("array<string>")
+    objects = F.array_union(F.array(top), F.transform("parameters", lambda p: p["parents"]))
+    found = F.when(F.col("parameters").isNull(), F.array(F.lit("unknown tool"))).otherwise(F.concat(
+        F.filter(F.transform("parameters", fault), lambda e: e.isNotNull()), F.flatten(F.transform(objects, unknown))
+    ))
     return joined.select(*_KEY, found.alias("errors")).union(
         parsed.where(~is_object).select(*_KEY, F.array(F.lit("not an object")))
     )

@@ -32,7 +32,7 @@ from kindred.llm.resampling import resample
 from kindred.llm.secrets import find_secrets, mask_secrets
 from kindred.llm.simhash import near_duplicates, simhash
 from kindred.llm.suffix_tree_lm import score_documents
-from kindred.llm.tool_calls import link_tool_calls
+from kindred.llm.tool_calls import argument_errors, link_tool_calls
 
 ODD_TEXTS = [None, "", " ", "one", "é ü\n\n", "same text", "same text", "long " * 30_000]
 
@@ -405,3 +405,37 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     }
     assert found[2, "b"].errors == ["type of x", "unknown q"]
     assert found[1, "a"].message == '{"arguments":{"x":{"a":2,"b":1},"y":1},"id":"a","name":"f"}'
+
+
+def test_nested_arguments_numbers_and_allowed_values(spark):
+    arguments = {
+        "fits": '{"at":{"x":1,"unit":"cm"},"tags":["a"],"any":{"z":[1]}}',
+        "decimal": '{"at":{"x":1.5},"tags":[]}',
+        "missing": '{"at":{}}',
+        "wrong": '{"at":{"x":"1","unit":"mile","q":0},"tags":[1],"it\'s":2}',
+        "flat": '{"at":3}',
+        "null": '{"at":null}',
+        "absent": "{}",
+    }
+    calls = spark.createDataFrame(
+        [(1, k, 0, "f", v, None) for k, v in arguments.items()],
+        "conv_id long, call_id string, turn long, name string, arguments string, after array<string>",
+    )
+    schemas = spark.createDataFrame([
+        ("f", None, "at", "OBJECT", True, None),
+        ("f", ["at"], "x", "DOUBLE", True, None),
+        ("f", ["at"], "unit", "STRING", False, ["cm", "m"]),
+        ("f", None, "tags", "ARRAY<STRING>", False, None),
+        ("f", None, "any", "OBJECT", False, None),
+    ], "name string, parents array<string>, parameter string, type string, required boolean, allowed array<string>")
+    assert {r.call_id: r.errors for r in argument_errors(calls, schemas).collect()} == {
+        "fits": [],
+        "decimal": [],
+        "missing": ["missing at.x"],
+        "wrong": ["type of tags", "value of at.unit", "type of at.x", "unknown it's", "unknown at.q"],
+        "flat": ["type of at"],
+        "null": ["type of at"],
+        "absent": ["missing at"],
+    }
+    nothing = link_tool_calls(calls.limit(0), calls.select("conv_id", "call_id", "turn", "name").withColumnRenamed("name", "content").limit(0), schemas)
+    assert nothing.count() == 0
