@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kindred.functions import ratings as R
 from kindred.operators import cleaning
 from kindred.sources import schemas
+from kindred.sources.tables import table_path
 from kindred.sources.upsert import LatestRatingsTable
 from kindred.sources.workspace import work_dir
 from kindred.streaming.session import start_with_state_partitions
@@ -125,8 +126,7 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a folder's rating file into a new current-ratings table and return it."""
     root = work_dir(spark, "stream_ratings_upsert")
     query = start_ratings_upsert(
-        spark, data_dir, f"{root}/current", f"{root}/rating_rejects", f"{root}/checkpoint",
-        glob="ratings.parquet",
+        spark, table_path(data_dir, "ratings"), f"{root}/current", f"{root}/rating_rejects", f"{root}/checkpoint"
     )
     query.awaitTermination()
     return LatestRatingsTable(spark, f"{root}/current").read()
@@ -136,7 +136,7 @@ def stream_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a folder's rating file through the popularity counter and return the counts."""
     root = work_dir(spark, "stream_popular_items")
     query = start_popularity_counts(
-        spark, data_dir, f"{root}/counts", f"{root}/checkpoint", glob="ratings.parquet"
+        spark, table_path(data_dir, "ratings"), f"{root}/counts", f"{root}/checkpoint"
     )
     query.awaitTermination()
     return read_popularity(spark, f"{root}/counts")
