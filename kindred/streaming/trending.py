@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kindred.functions import ratings as R
 from kindred.operators import cleaning
 from kindred.plans import sql_fragments as Q
+from kindred.sources.tables import table_path
 from kindred.sources.workspace import work_dir
 from kindred.streaming.ratings_stream import rating_stream
 from kindred.streaming.session import start_with_state_partitions
@@ -70,7 +71,7 @@ def trending_items(counts: DataFrame, k: int = 10, n_days: int = WINDOW_DAYS) ->
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a folder's rating file through the counter and return each day's most rated items."""
     root = work_dir(spark, "stream_trending_items")
-    for query in start_trending_counts(spark, data_dir, root, f"{root}/checkpoint", glob="ratings.parquet"):
+    for query in start_trending_counts(spark, table_path(data_dir, "ratings"), root, f"{root}/checkpoint"):
         query.awaitTermination()
     return trending_items(spark.read.parquet(f"{root}/counts"))
 

@@ -3,7 +3,7 @@
 import pytest
 
 from kindred.sources.tables import read_table
-from kindred.streaming import ratings_stream
+from kindred.streaming import ratings_stream, trending
 
 TABLES = ("ratings", "item_catalog", "api_requests", "routed_requests", "user_factors", "item_factors")
 
@@ -28,3 +28,7 @@ def _same(job, spark, data_root, folders):
 @pytest.mark.parametrize("job", [ratings_stream.stream_popular_items, ratings_stream.stream_ratings_upsert])
 def test_rating_streams_read_every_file_of_a_folder(spark, data_root, folders, job):
     _same(job, spark, data_root, folders)
+
+
+def test_trending_items_read_every_file_of_a_folder(spark, data_root, folders):
+    _same(trending.stream_trending_items, spark, data_root, folders)
