@@ -18,6 +18,7 @@ from kindred.operators.serving import check_routed
 from kindred.plans.inputs import Inputs, distinct_requests
 from kindred.plans.serving import check_requests
 from kindred.sources import schemas
+from kindred.sources.tables import table_path
 from kindred.sources.workspace import cut_lineage, work_dir
 from kindred.streaming.requests import request_stream
 from kindred.streaming.session import start_with_state_partitions
@@ -78,8 +79,7 @@ def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     queries = [
         start_request_counts(
-            spark, data_dir, schemas.BY_NAME[table], check, f"{root}/{name}", f"{root}/checkpoint-{name}",
-            glob=f"{table}.parquet",
+            spark, table_path(data_dir, table), schemas.BY_NAME[table], check, f"{root}/{name}", f"{root}/checkpoint-{name}"
         )
         for name, (table, check) in endpoints.items()
     ]

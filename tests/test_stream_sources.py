@@ -3,7 +3,7 @@
 import pytest
 
 from kindred.sources.tables import read_table
-from kindred.streaming import ratings_stream, trending
+from kindred.streaming import health, ratings_stream, trending
 
 TABLES = ("ratings", "item_catalog", "api_requests", "routed_requests", "user_factors", "item_factors")
 
@@ -32,3 +32,7 @@ def test_rating_streams_read_every_file_of_a_folder(spark, data_root, folders, j
 
 def test_trending_items_read_every_file_of_a_folder(spark, data_root, folders):
     _same(trending.stream_trending_items, spark, data_root, folders)
+
+
+def test_request_health_reads_every_file_of_a_folder(spark, data_root, folders):
+    _same(health.stream_request_health, spark, data_root, folders)
