@@ -3,9 +3,11 @@
 import pytest
 
 from kindred.sources.tables import read_table
-from kindred.streaming import health, ratings_stream, trending
+from kindred.streaming import health, ratings_stream, requests, trending
 
-TABLES = ("ratings", "item_catalog", "api_requests", "routed_requests", "user_factors", "item_factors")
+TABLES = (
+    "ratings", "item_catalog", "api_requests", "routed_requests", "user_factors", "item_factors", "model_versions",
+)
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +38,7 @@ def test_trending_items_read_every_file_of_a_folder(spark, data_root, folders):
 
 def test_request_health_reads_every_file_of_a_folder(spark, data_root, folders):
     _same(health.stream_request_health, spark, data_root, folders)
+
+
+def test_hybrid_requests_read_every_file_of_a_folder(spark, data_root, folders):
+    _same(requests.stream_hybrid_requests, spark, data_root, folders)
