@@ -42,3 +42,7 @@ def test_request_health_reads_every_file_of_a_folder(spark, data_root, folders):
 
 def test_hybrid_requests_read_every_file_of_a_folder(spark, data_root, folders):
     _same(requests.stream_hybrid_requests, spark, data_root, folders)
+
+
+def test_routed_requests_read_every_file_of_a_folder(spark, data_root, folders):
+    _same(requests.stream_routed_requests, spark, data_root, folders)
