@@ -3,7 +3,7 @@
 Scoring every request (or user, or item) against every candidate item is a
 matrix product.  Joining on terms or emitting one row per pair would create
 O(queries x candidates) rows; instead both sides are hashed into blocks, each
-(query block, candidate block) cell is scored in one Arrow-fed pandas task with
+(query block, candidate block) cell is scored in one Arrow-fed task with
 NumPy, and only that cell's best ``k`` candidates per query leave the task.  A
 final window keeps the best ``k`` per query across cells; it sees at most
 ``k`` rows per query and candidate block.
@@ -15,8 +15,8 @@ Rows that must not be recommended (a request's own history, a user's rated
 items) travel with the query side but only to the one cell that holds the
 excluded candidate, so exclusion costs one row per excluded pair.
 
-Vectors are dense ``vec`` arrays (latent factors); products are summed position by
-position, left to right, so results do not depend on a BLAS kernel.  Sparse vectors
+Vectors are dense ``vec`` arrays (latent factors), ranked within a task by
+:mod:`kindred.operators.dense`.  Sparse vectors
 (TF-IDF), given as ``(term_index, weight)`` rows, are ranked by
 :mod:`kindred.operators.sparse`.
 """
@@ -28,12 +28,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kindred.operators import dense as dense_vectors
 from kindred.operators import sparse
-from kindred.operators.sparse import ROUND_PLACES, half_up
+from kindred.operators.sparse import ROUND_PLACES
 
 _LEFT_SCHEMA = T.StructType(
     [
@@ -58,17 +61,18 @@ _RIGHT_SCHEMA = T.StructType(
     ]
 )
 
-PAIR_SCHEMA = T.StructType(
+PAIR_ARROW = pa.schema(
     [
-        T.StructField("lkey", T.LongType()),
-        T.StructField("rkey", T.LongType()),
-        T.StructField("okey", T.LongType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("k", T.IntegerType()),
-        T.StructField("rank", T.IntegerType()),
+        ("lkey", pa.int64()), ("rkey", pa.int64()), ("okey", pa.int64()),
+        ("score", pa.float64()), ("k", pa.int32()), ("rank", pa.int32()),
     ]
 )
 
+#: Vectors in a block of queries and of candidates, and queries that are worth a task of their own.
+BLOCK_QUERIES = 65_536
+BLOCK_ITEMS = 262_144
+LEAST_QUERIES = 512
+
 # Row kinds on both sides of a cell.
 PRESENCE, VECTOR, EXCLUDED = 0, 1, 2
 
@@ -147,94 +151,47 @@ def _right_rows(c: Candidates, nl: int, nr: int) -> DataFrame:
     return _typed(keys, _RIGHT_SCHEMA).unionByName(_typed(vecs, _RIGHT_SCHEMA))
 
 
-def _empty() -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "lkey": pd.Series([], dtype="int64"),
-            "rkey": pd.Series([], dtype="int64"),
-            "okey": pd.Series([], dtype="int64"),
-            "score": pd.Series([], dtype="float64"),
-            "k": pd.Series([], dtype="int32"),
-            "rank": pd.Series([], dtype="int32"),
-        }
-    )
+def _column(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).to_numpy()
 
 
-def _dense_matrix(keys: np.ndarray, vec_rows: pd.DataFrame, key_col: str) -> np.ndarray:
+def _dense_matrix(keys: pd.Index, rows: pa.Table, key: str) -> np.ndarray:
     """Stack dense vectors in the order of ``keys``; keys without a vector get zeros."""
-    if vec_rows.empty:
+    if not len(rows):
         return np.zeros((len(keys), 1))
-    vecs = np.stack(vec_rows["vec"].to_numpy())
-    out = np.zeros((len(keys), vecs.shape[1]))
-    pos = pd.Index(keys).get_indexer(vec_rows[key_col].to_numpy())
-    ok = pos >= 0
-    out[pos[ok]] = vecs[ok]
+    values = rows.column("vec").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    vectors = values.reshape(len(rows), -1)
+    out = np.zeros((len(keys), vectors.shape[1]))
+    pos = keys.get_indexer(_column(rows, key))
+    out[pos[pos >= 0]] = vectors[pos >= 0]
     return out
 
 
-def _sequential_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """left @ right.T with each entry summed position by position, left to right."""
-    out = np.zeros((left.shape[0], right.shape[0]))
-    for p in range(min(left.shape[1], right.shape[1])):
-        out += np.multiply.outer(left[:, p], right[:, p])
-    return out
-
-
-def score_cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame, cosine: bool) -> pd.DataFrame:
+def score_cell(left: pa.Table, right: pa.Table, cosine: bool) -> pa.Table:
     """Score one (query block, candidate block) cell and keep its best rows."""
-    lkeys_df = lpdf[lpdf["kind"] == PRESENCE]
-    rkeys_df = rpdf[rpdf["kind"] == PRESENCE]
-    if lkeys_df.empty or rkeys_df.empty:
-        return _empty()
-
-    # Candidates in tie-break order, so a stable sort on score breaks ties by okey.
-    rkeys_df = rkeys_df.sort_values(["okey", "rkey"], kind="stable")
-    rkeys = rkeys_df["rkey"].to_numpy()
-    okeys = rkeys_df["okey"].to_numpy()
-    lkeys = lkeys_df["lkey"].to_numpy()
-    kvals = lkeys_df["k"].fillna(0).to_numpy().astype(np.int64)
-
-    rvec = rpdf[rpdf["kind"] == VECTOR]
-    lvec = lpdf[lpdf["kind"] == VECTOR]
-    rmat = _dense_matrix(rkeys, rvec, "rkey")
-    lmat = _dense_matrix(lkeys, lvec, "lkey")
-    scores = _sequential_products(lmat, rmat)
-    if cosine:
-        denom = np.multiply.outer(np.sqrt((lmat * lmat).sum(axis=1)), np.sqrt((rmat * rmat).sum(axis=1)))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = np.where(denom > 0, scores / np.where(denom > 0, denom, 1.0), 0.0)
-
-    valid = np.ones(scores.shape, dtype=bool)
-    ex = lpdf[lpdf["kind"] == EXCLUDED]
-    if not ex.empty:
-        er = pd.Index(lkeys).get_indexer(ex["lkey"].to_numpy())
-        ec = pd.Index(rkeys).get_indexer(ex["xkey"].to_numpy())
-        ok = (er >= 0) & (ec >= 0)
-        valid[er[ok], ec[ok]] = False
-
-    kmax = int(min(kvals.max(initial=0), scores.shape[1]))
-    if kmax <= 0:
-        return _empty()
-    ranked = np.where(valid, half_up(scores.astype(np.float64)), -np.inf)
-    order = np.argsort(-ranked, axis=1, kind="stable")[:, :kmax]
-    taken = np.take_along_axis(valid, order, axis=1)
-    within = np.arange(kmax)[None, :] < kvals[:, None]
-    r, j = np.nonzero(taken & within)
-    c = order[r, j]
-    return pd.DataFrame(
-        {
-            "lkey": lkeys[r].astype(np.int64),
-            "rkey": rkeys[c].astype(np.int64),
-            "okey": okeys[c].astype(np.int64),
-            "score": scores[r, c].astype(np.float64),
-            "k": kvals[r].astype(np.int32),
-            "rank": (j + 1).astype(np.int32),
-        }
-    )
-
-
-def _n_blocks(df: DataFrame, rows_per_block: int) -> int:
-    return max(1, math.ceil(df.count() / rows_per_block))
+    queries, vectors, excluded = (left.filter(pc.field("kind") == kind) for kind in (PRESENCE, VECTOR, EXCLUDED))
+    # Candidates in tie-break order, as equal scores are ranked by position.
+    items = right.filter(pc.field("kind") == PRESENCE).sort_by([("okey", "ascending"), ("rkey", "ascending")])
+    lkeys, rkeys = pd.Index(_column(queries, "lkey")), pd.Index(_column(items, "rkey"))
+    if not len(lkeys) or not len(rkeys):
+        return PAIR_ARROW.empty_table()
+    k = queries.column("k").fill_null(0).to_numpy().astype(np.int64)
+    qmat = _dense_matrix(lkeys, vectors, "lkey")
+    imat = _dense_matrix(rkeys, right.filter(pc.field("kind") == VECTOR), "rkey")
+    width = min(qmat.shape[1], imat.shape[1])
+    q, i = lkeys.get_indexer(_column(excluded, "lkey")), rkeys.get_indexer(_column(excluded, "xkey"))
+    barred = np.unique((q * len(rkeys) + i)[(q >= 0) & (i >= 0)])
+    k = np.minimum(k, len(rkeys))
+    q, i, scores, rank = dense_vectors.best_items(qmat[:, :width], imat[:, :width], k, barred, cosine)
+    values = lkeys.to_numpy()[q], rkeys.to_numpy()[i], _column(items, "okey")[i], scores, _column(queries, "k")[q], rank + 1
+    return pa.table([pa.array(v).cast(f.type) for v, f in zip(values, PAIR_ARROW, strict=True)], schema=PAIR_ARROW)
+
+
+def block_counts(n_queries: int, n_items: int, cores: int) -> tuple[int, int]:
+    """How many blocks of queries and of candidates fit a task's memory, with work for all cores."""
+    # Four tasks a core, as blocks are hashed to tasks and some tasks get several.
+    spread = min(4 * cores, math.ceil(n_queries / LEAST_QUERIES))
+    return max(1, math.ceil(n_queries / BLOCK_QUERIES), spread), max(1, math.ceil(n_items / BLOCK_ITEMS))
 
 
 def score_blocks(
@@ -258,8 +215,10 @@ def score_blocks(
             cosine=cosine, all_positive=all_positive,
             query_rows=query_rows_per_block, item_rows=candidate_rows_per_block,
         )
-    nl = _n_blocks(queries.keys, query_rows_per_block or 2048)
-    nr = _n_blocks(candidates.keys, candidate_rows_per_block or 4096)
+    n_queries, n_items = queries.keys.count(), candidates.keys.count()
+    nl, nr = block_counts(n_queries, n_items, queries.keys.sparkSession.sparkContext.defaultParallelism)
+    nl = math.ceil(n_queries / query_rows_per_block) or 1 if query_rows_per_block else nl
+    nr = math.ceil(n_items / candidate_rows_per_block) or 1 if candidate_rows_per_block else nr
     left, right = _left_rows(queries, nl, nr), _right_rows(candidates, nl, nr)
     # Cells are CPU-bound but small in bytes, so size-based coalescing would
     # pack them into a few tasks; an explicit partition count keeps them spread.
@@ -267,7 +226,7 @@ def score_blocks(
     return (
         left.repartition(parts, "lb", "rb").groupBy("lb", "rb")
         .cogroup(right.repartition(parts, "lb", "rb").groupBy("lb", "rb"))
-        .applyInPandas(lambda lpdf, rpdf: score_cell(lpdf, rpdf, cosine), PAIR_SCHEMA)
+        .applyInArrow(lambda left, right: score_cell(left, right, cosine), sparse.PAIRS)
     )
 
 
