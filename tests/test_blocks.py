@@ -1,6 +1,7 @@
 """The blocked scorer against brute-force NumPy ranking, with many small blocks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kindred.operators import blocks, sparse
@@ -143,3 +144,18 @@ def test_few_entries_are_copied():
     assert (nl, nr) == (1_250, 62)
     assert sparse.block_counts(0, 0, 0, 0, 8) == (1, 1)
     assert sparse.block_counts(5 * million, million // 10, 6_000, 3_000, 8) == (8, 1)
+
+
+def test_positive_pairs_come_in_small_parts(monkeypatch):
+    monkeypatch.setattr(sparse, "PAIRS_AT_ONCE", 200)
+    n = 50
+    packed = {"terms": [[1]] * 2 * n, "weights": [[1.0]] * 2 * n}
+    keys = {"lkey": [*range(n), *[None] * n], "rkey": [*[None] * n, *range(n)]}
+    rest = {"okey": keys["rkey"], "k": [0] * 2 * n, "excluded": [[]] * n + [None] * n}
+    schema = pa.schema({
+        "lkey": pa.int64(), "rkey": pa.int64(), "okey": pa.int64(), "k": pa.int32(),
+        "terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float64()), "excluded": pa.list_(pa.int64()),
+    })
+    parts = list(sparse.positive_pairs(pa.table(packed | keys | rest, schema=schema), cosine=True))
+    assert sum(map(len, parts)) == n * n
+    assert max(map(len, parts)) <= 200
