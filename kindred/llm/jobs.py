@@ -114,7 +114,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability by a model that has not seen one in seven of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    scores = score_documents(documents, documents.where(~held_out))
+    scores = score_documents(documents, ~held_out)
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

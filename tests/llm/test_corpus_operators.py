@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
-from kindred.llm import decontamination, repeated_passages, secrets
+from kindred.llm import decontamination, repeated_passages, secrets, suffix_tree_lm
 from kindred.llm.components import connected_components
 from kindred.llm.decontamination import find_benchmark_passages
 from kindred.llm.jobs import rank_file
@@ -374,6 +374,23 @@ def test_language_model_keeps_rare_sequences_of_a_large_corpus(spark):
     assert score[1] > score[2] + 5
 
 
+def test_language_model_sends_each_word_once(tables, monkeypatch):
+    docs = tables["documents"].select("doc_id", "text").where("doc_id % 4 = 0")
+    learns = F.col("doc_id") % 7 != 2
+    whole = {r.doc_id: r.score for r in score_documents(docs, learns).collect()}
+    sent = []
+    deal = suffix_tree_lm.deal_windows
+    monkeypatch.setattr(suffix_tree_lm, "deal_windows", lambda *a: sent.append(deal(*a)) or sent[-1])
+    # Small buckets split the branches of frequent words; few common words leave the others to their codes.
+    monkeypatch.setattr(suffix_tree_lm, "BUCKET_TOKENS", 5_000)
+    monkeypatch.setattr(suffix_tree_lm, "COMMON_WORDS", 100)
+    scores = score_documents(docs, docs.where(learns))
+    split = {r.doc_id: r.score for r in scores.collect()}
+    assert split == pytest.approx(whole, abs=1e-6)
+    tokens = scores.agg(F.sum("n_tokens")).first()[0] + scores.first().train_tokens
+    assert sent[0].agg(F.sum("size")).first()[0] == tokens - docs.count() - docs.where(learns).count()
+
+
 def test_resampling_prefers_good_documents(tables, odd):
     drawn = resample(tables["documents"], tables["labels"])
     rate = tables["labels"].join(drawn.select("doc_id", F.lit(1).alias("drawn")), "doc_id", "left").groupBy(
