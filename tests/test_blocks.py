@@ -137,11 +137,30 @@ def test_bounds_lose_no_item_and_skip_most(leading):
         assert scored < 0.3 * len(queries) * len(items)
 
 
+@pytest.mark.parametrize("part", [64, 1000])
+def test_few_items_are_scored_in_full_without_topics(monkeypatch, part):
+    monkeypatch.setattr(sparse, "ITEMS_AT_ONCE", part)
+    monkeypatch.setattr(sparse, "QUERIES_AT_ONCE", 7)
+    rng = np.random.default_rng(part)
+    items = rng.random((600, 400)) * (rng.random((600, 400)) < 0.05)
+    items[[20, 580]] = items[300]  # exact copies in several parts, so scores tie
+    items[[0, 599]] = 0.0
+    queries = (rng.random((40, 600)) < 0.02) @ items
+    queries[3] = 0.0
+    k = rng.integers(1, 15, len(queries))
+    barred = rng.random((len(queries), len(items))) < 0.01
+    found = list(sparse.best_items(rows_of(queries).unit(), rows_of(items).unit(), k, rows_of(barred.astype(float))))
+    excluded = {(i, j) for i, j in zip(*np.nonzero(barred), strict=True)}
+    want = _brute_top_k(queries, items, range(len(items)), k, excluded, cosine=True)
+    assert {i: best.tolist() for i, best, _, _ in found} == {i: [j for j, _ in best] for i, best in want.items()}
+    assert sum(n for i, _, _, n in found if queries[i].any()) < 0.2 * len(queries) * len(items)
+
+
 def test_few_entries_are_copied():
     million = 10**6
-    # Ten million profiles of 500 terms and a million items: one copy of the items for 8,000 profiles.
+    # Ten million profiles of 500 terms and a million items: one copy of the items for 16,000 profiles.
     nl, nr = sparse.block_counts(5_000 * million, 100 * million, 10 * million, million, 4_000)
-    assert (nl, nr) == (1_250, 62)
+    assert (nl, nr) == (625, 13)
     assert sparse.block_counts(0, 0, 0, 0, 8) == (1, 1)
     assert sparse.block_counts(5 * million, million // 10, 6_000, 3_000, 8) == (8, 1)
 
