@@ -156,6 +156,18 @@ def test_few_items_are_scored_in_full_without_topics(monkeypatch, part):
     assert sum(n for i, _, _, n in found if queries[i].any()) < 0.2 * len(queries) * len(items)
 
 
+def test_items_without_a_common_term_are_not_all_scored():
+    items = np.zeros((500, 6))
+    items[::2, 0] = 1.0
+    items[77, 1] = 1.0
+    queries = np.array([[0, 0, 0, 0, 0, 0], [0, 1, 0, 0, 0, 0], [0, 0, 0, 1, 0, 0]], float)
+    barred = np.zeros((3, 500))
+    barred[:, 1] = 1
+    found = list(sparse.best_items(rows_of(queries), rows_of(items), np.array([4, 4, 4]), rows_of(barred)))
+    assert [best.tolist() for _, best, _, _ in found] == [[0, 2, 3, 4], [77, 0, 2, 3], [0, 2, 3, 4]]
+    assert max(n for *_, n in found) <= 5
+
+
 def test_few_entries_are_copied():
     million = 10**6
     # Ten million profiles of 500 terms and a million items: one copy of the items for 16,000 profiles.
