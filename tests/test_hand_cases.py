@@ -160,6 +160,21 @@ MERGE_CASES = [
 ]
 
 
+def test_profiles_for_rankings_carry_no_text(spark, hybrid_model, monkeypatch):
+    requests = _requests(spark, [[1, 2], [3]])
+    seen = []
+    mean_profiles = content.mean_profiles
+
+    def watched(resolved, vectors, key="request_id"):
+        seen.append(vectors.schema["term"].dataType)
+        return mean_profiles(resolved, vectors, key)
+
+    monkeypatch.setattr(content, "mean_profiles", watched)
+    content.dot_top_k(requests, hybrid_model)
+    content.content_top_k(requests, hybrid_model)
+    assert seen == [T.IntegerType()] * 2
+
+
 def test_priority_merge_cases(spark):
     def long_form(lists):
         rows = [(key, rank + 1, item) for key, items in lists for rank, item in enumerate(items)]
