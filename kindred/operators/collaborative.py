@@ -8,8 +8,8 @@ the blocked scorer in :mod:`kindred.operators.blocks`.
 
 Least-squares solves (folding in new users, refreshing factors from a fixed
 start) aggregate each user's normal equations with ordinary ``sum``
-aggregates, which combine map-side, so a heavy user is never one big group;
-only the resulting rank x rank systems are solved in NumPy batches.
+aggregates, which hold one row per user, so a heavy user is never one big
+group in memory; only the resulting rank x rank systems are solved in NumPy batches.
 """
 
 from __future__ import annotations
@@ -184,7 +184,9 @@ def _normal_equation_sums(rows: DataFrame, key: str, rank: int) -> DataFrame:
         for q in range(p, rank):
             aggs.append(F.sum(y[p] * y[q]).alias(f"_a{p}_{q}"))
         aggs.append(F.sum(r * y[p]).alias(f"_b{p}"))
-    return rows.groupBy(key).agg(*aggs)
+    # Rows travel before they are summed: a key's sums are several times as wide as one of
+    # its rows, and few rows of a key lie in one partition.
+    return rows.repartition(key).groupBy(key).agg(*aggs)
 
 
 def solve_least_squares(

@@ -1,5 +1,7 @@
 """Model laws and approximate answers, checked against NumPy and exact results."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +57,13 @@ def test_als_raw_ids_are_keyed_by_ids(spark, data_root):
     assert all(len(r.features) == 10 for r in rows)
 
 
+def test_ratings_travel_before_they_are_summed(spark):
+    rows = spark.createDataFrame([(1, 4.0, [1.0, 0.5])], "user_id long, _r double, _y array<double>")
+    solved = cf.solve_least_squares(rows, "user_id", REG, 2)
+    plan = solved._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"HashAggregate|Exchange", plan) == ["HashAggregate", "HashAggregate", "Exchange"]
+
+
 def test_fold_in_solves_least_squares(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     got = {r.user_id: np.array(r.features) for r in collaborative.fold_in_user_factors(spark, data_dir).collect()}
